@@ -1,6 +1,5 @@
 -- Classes per household column, null counting as one class.
-WITH cells AS (
-    UNPIVOT (SELECT COLUMNS(*)::VARCHAR FROM consumer_hh) ON COLUMNS(*) INCLUDE NULLS INTO NAME column_name VALUE value
-)
-SELECT column_name, CAST(count(DISTINCT value) + max(CASE WHEN value IS NULL THEN 1 ELSE 0 END) AS BIGINT) AS n_distinct
+WITH marked AS (SELECT coalesce(COLUMNS(*)::VARCHAR, '<null>') FROM consumer_hh),
+cells AS (UNPIVOT marked ON COLUMNS(*) INTO NAME column_name VALUE value)
+SELECT column_name, CAST(count(DISTINCT value) AS BIGINT) AS n_distinct
 FROM cells GROUP BY column_name
