@@ -159,10 +159,3 @@ def nearest_centre(point: Column, centres: list[list[float]]) -> Column:
         (F.array_position(dists, best) - 1).cast("int").alias("cluster"),
         best.alias("dist2"),
     )
-
-
-def linear_combination_sql(terms: list[str], weights: list[float]) -> str:
-    """SQL text of sum(term_i * w_i): a projection that stays in generated code."""
-    if not terms:
-        return "0D"
-    return " + ".join(f"({t}) * {float(w)!r}D" for t, w in zip(terms, weights))

@@ -17,7 +17,6 @@ from hearth.functions.columns import (
     sql_name,
     sql_str,
     is_integral,
-    is_missing,
     is_string,
     qcol,
     replace_zero,
@@ -89,15 +88,16 @@ def theme_matrix(df: DataFrame, scores: list[str], flags: list[str], keys=("hh_i
 def scale_by_population_stddev(df: DataFrame, names: list[str], fill: float, keys=("hh_id", "src_file")) -> DataFrame:
     """Each repaired score divided by its column's population standard deviation.
 
-    The deviations come from one aggregate and are joined back as a one-row
-    frame (cross join with a single row, no shuffle of the table).
+    The deviations (one number per column) come from one aggregate and are
+    applied as literals in a second, fully parallel projection.
     """
     values = repaired_scores(names, fill)
-    sds = df.agg(*[F.stddev_pop(v).alias(f"sd{i}") for i, v in enumerate(values)])
-    base = df.select(*[qcol(k) for k in keys], *[v.alias(f"v{i}") for i, v in enumerate(values)])
-    joined = base.crossJoin(F.broadcast(sds))
-    scaled = [F.when(F.col(f"sd{i}") > 0, F.col(f"v{i}") / F.col(f"sd{i}")) for i in range(len(values))]
-    return joined.select(*[qcol(k) for k in keys], F.array(*scaled).alias("scaled"))
+    sds = df.agg(*[F.stddev_pop(v).alias(f"sd{i}") for i, v in enumerate(values)]).first()
+    scaled = []
+    for i, v in enumerate(values):
+        sd = sds[f"sd{i}"]
+        scaled.append(v / F.lit(float(sd)) if sd is not None and sd > 0 else F.lit(None).cast("double"))
+    return df.select(*[qcol(k) for k in keys], F.array(*scaled).alias("scaled"))
 
 
 def sentinel_counts(df: DataFrame, scores: list[str], flags: list[str]) -> DataFrame:
@@ -182,11 +182,3 @@ def lifestyle_violations(df: DataFrame, scores: list[str], flags: list[str], key
         bad = c.isNotNull() & ~c.isin("Y", "U")
         cells.append(F.when(bad, F.struct(F.lit(n).alias("column_name"), c.alias("value"))))
     return F.filter(F.array(*cells), lambda x: x.isNotNull())
-
-
-def missing_mask(df: DataFrame, names: list[str]) -> Column:
-    types = {f.name: f.dataType for f in df.schema.fields}
-    cond = F.lit(False)
-    for n in names:
-        cond = cond | is_missing(qcol(n), types[n])
-    return cond

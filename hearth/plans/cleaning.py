@@ -139,12 +139,11 @@ def spend_baseline_mae(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     hh = clean_records(read_households(spark, data_dir))
     spend = hh.select(F.col(SPEND_LABEL).alias("v")).filter(F.col("v").isNotNull())
-    med = spend.selectExpr("count(1) AS n", "percentile_disc(0.5) WITHIN GROUP (ORDER BY v) AS median")
-    mae = spend.crossJoin(F.broadcast(med.select("median"))).agg(F.avg(F.abs(F.col("v") - F.col("median"))).alias("mae"))
-    return med.crossJoin(mae).select(
-        F.col("n").cast("bigint").alias("n"), F.col("median").cast("double").alias("median"),
-        F.col("mae").cast("double").alias("mae"),
-    )
+    med = spend.selectExpr("count(1) AS n", "percentile_disc(0.5) WITHIN GROUP (ORDER BY v) AS median").first()
+    median = med["median"]
+    mae = spend.agg(F.avg(F.abs(F.col("v") - F.lit(median))).alias("mae")) if median is not None else None
+    mae_value = mae.first()["mae"] if mae is not None else None
+    return spark.createDataFrame([(int(med["n"]), median, mae_value)], "n bigint, median double, mae double")
 
 
 def density_stratified_sample(spark: SparkSession, data_dir: str, seed: int = 11, fraction: float = 0.01,
