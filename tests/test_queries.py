@@ -56,3 +56,23 @@ def test_index_categories_dense(spark, data_dir):
         by_col.setdefault(r["column_name"], []).append(r["idx"])
     for idx in by_col.values():
         assert sorted(idx) == list(range(len(idx)))
+
+
+def test_segment_report_over_existing_parts(spark, sf0001):
+    out = reports.household_segment_report(spark, sf0001, parts=[0, 1]).collect()
+    hh = spark.read.parquet(sf0001 + "/consumer_hh.parquet")
+    chosen = hh.filter(hh.src_file.startswith("part-00000-") | hh.src_file.startswith("part-00001-"))
+    pairs = {(r["x_column"], r["y_column"]) for r in out}
+    assert len(pairs) == 6
+    for x, y in pairs:
+        rows = [r for r in out if r["x_column"] == x and r["y_column"] == y]
+        assert sum(r["n_rows"] for r in rows) == chosen.filter(chosen[x].isNotNull()).count()
+        nulls = [r for r in rows if r["x_value"] is None]
+        assert all(r["n_rows"] == 0 for r in nulls)
+
+
+def test_running_row_count_repeats_parts(spark, sf0001):
+    rows = reports.running_row_count(spark, sf0001, parts=[1, 0, 1, 9]).orderBy("step").collect()
+    assert [r["part_no"] for r in rows] == [1, 0, 1, 9]
+    assert rows[2]["part_rows"] == rows[0]["part_rows"] and rows[3]["part_rows"] == 0
+    assert rows[-1]["total_rows"] == sum(r["part_rows"] for r in rows)
