@@ -13,10 +13,11 @@ from hearth.llm.suffixes import SuffixAutomaton, longest_previous_factor
 def _by_suffix_array(codes: np.ndarray, bounds: np.ndarray, key: np.ndarray, length: int) -> np.ndarray:
     texts = len(bounds) - 1
     place = np.arange(len(codes)) + np.repeat(np.arange(texts), np.diff(bounds))
-    values, units = np.unique(codes, return_inverse=True)
-    apart = np.arange(len(codes) + texts) + len(values)  # a unit of its own after each text
-    apart[place] = units
-    return longest_previous_factor(apart, length)[place] >= length
+    apart = np.ones(len(codes) + texts, np.int64)  # a one after each text
+    apart[place] = np.unique(codes, return_inverse=True)[1] + 2
+    starts = np.zeros(len(apart), bool)
+    starts[place] = np.arange(len(codes)) + length <= np.repeat(bounds[1:], np.diff(bounds))
+    return longest_previous_factor(apart, length, starts)[place] >= length
 
 
 def _by_automaton(codes: np.ndarray, bounds: np.ndarray, key: np.ndarray, length: int) -> np.ndarray:

@@ -5,43 +5,49 @@ from __future__ import annotations
 import numpy as np
 
 
-def _ranks(order: np.ndarray, *keys: np.ndarray) -> np.ndarray:
-    changed = np.zeros(len(order), bool)
-    for key in keys:
-        ordered = key[order]
-        changed[1:] |= ordered[1:] != ordered[:-1]
-    ranks = np.empty(len(order), np.int64)
-    ranks[order] = np.cumsum(changed)
-    return ranks
+Levels = list[tuple[int, np.ndarray]]
+
+
+def _packed(units: np.ndarray, bits: int, reach: int) -> np.ndarray:
+    """Each position's next ``reach`` units in one number; zeros follow the last."""
+    out = np.zeros(len(units), np.int64)
+    for i in range(min(reach, len(units))):
+        out[: len(units) - i] |= units[i:] << (bits * (reach - 1 - i))
+    return out
 
 
-def suffix_order(units: np.ndarray, depth: int) -> tuple[np.ndarray, list[np.ndarray]]:
+def suffix_order(units: np.ndarray, depth: int) -> tuple[np.ndarray, Levels]:
     """Suffixes in order of their first ``depth`` units, by prefix doubling.
 
-    Also returns, for each power of two, every position's rank by that many
-    units, from which common prefixes are read.
+    ``units`` are whole numbers from 1. The first sort takes as many as fit one
+    64-bit number. Also returns codes of every position's next units, for a
+    number of lengths, from which common prefixes are read.
     """
-    order = np.argsort(units, kind="stable")
-    levels, reach = [_ranks(order, units)], 1
-    while reach < depth:
-        ranks = levels[-1]
-        both = (ranks + 1) * (len(units) + 1)
-        both[:-reach] += ranks[reach:] + 1
-        order = np.argsort(both, kind="stable")
-        levels.append(_ranks(order, both))
+    bits = int(units.max()).bit_length()
+    reach = max(1, 63 // bits)
+    levels = [(1 << i, _packed(units, bits, 1 << i)) for i in range((reach - 1).bit_length())]
+    key = _packed(units, bits, reach)
+    while True:
+        order = np.argsort(key)
+        ordered = key[order]
+        ranks = np.empty(len(key), np.int64)
+        ranks[order] = np.cumsum(np.concatenate([[1], ordered[1:] != ordered[:-1]]))
+        levels.append((reach, ranks))
+        if reach >= depth:
+            return order, levels
+        key = ranks * (len(units) + 1)
+        key[:-reach] += ranks[reach:]
         reach *= 2
-    return order, levels
 
 
-def common_prefix(levels: list[np.ndarray], a: np.ndarray, b: np.ndarray) -> np.ndarray:
+def common_prefix(levels: Levels, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Length of the common prefix of the suffixes at ``a`` and ``b``, up to the sorted depth."""
-    n, length = len(levels[0]), np.zeros(len(a), np.int64)
-    for level in range(len(levels) - 1, -1, -1):
+    length = np.zeros(len(a), np.int64)
+    for reach, codes in reversed(levels):
+        last = len(codes) - reach
         x, y = a + length, b + length
-        inside = (x < n) & (y < n)
-        same = np.zeros(len(a), bool)
-        same[inside] = levels[level][x[inside]] == levels[level][y[inside]]
-        length[same] += 1 << level
+        same = (np.maximum(x, y) <= last) & (codes[np.minimum(x, last)] == codes[np.minimum(y, last)]) if last >= 0 else False
+        length += reach * same
     return length
 
 
@@ -57,15 +63,19 @@ def previous_smaller(values: np.ndarray) -> np.ndarray:
         found[open_] = found[found[open_]]
 
 
-def longest_previous_factor(units: np.ndarray, depth: int) -> np.ndarray:
+def longest_previous_factor(units: np.ndarray, depth: int, starts: np.ndarray | None = None) -> np.ndarray:
     """Longest match of each suffix with one that starts earlier, up to about ``depth`` units.
 
+    With ``starts``, only the suffixes that it marks are compared; others get 0.
+
     In suffix order, the best earlier match of a position is one of its two
     neighbours with a smaller position: the previous and the next smaller value.
     """
     if not len(units):
         return np.zeros(0, np.int64)
     order, levels = suffix_order(units, depth)
+    if starts is not None:
+        order = order[starts[order]]
     best = np.zeros(len(units), np.int64)
     for places in (order, order[::-1]):
         near = previous_smaller(places)
