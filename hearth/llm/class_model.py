@@ -126,18 +126,16 @@ def _before(units: np.ndarray, bounds: np.ndarray, vocabulary: Vocabulary) -> np
 
 
 def _neighbour_classes(classes: np.ndarray):
-    """How often each unit has each class after and before it."""
+    """How often each unit has each class before it, and after it."""
     units, many = CLUSTERED + SHAPES, CLASSES + SHAPES
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        after, before = np.zeros(units * many), np.zeros(units * many)
+        sums = np.zeros(2 * units * many)
         for batch in batches:
-            pair, n = batch.column("pair").to_numpy(), batch.column("n").to_numpy()
-            left, right = pair // units, pair % units
-            after += np.bincount(left * many + classes[right], n, units * many)
-            before += np.bincount(right * many + classes[left], n, units * many)
-        some = np.flatnonzero(after + before)
-        yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(after[some]), pa.array(before[some])], names=["at", "after", "before"])
+            unit, other, after, n = (c.to_numpy() for c in batch.columns)
+            sums += np.bincount((after * units + unit) * many + classes[other], n, len(sums))
+        some = np.flatnonzero(sums)
+        yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(sums[some])], names=["cell", "n"])
 
     return run
 
@@ -146,14 +144,16 @@ def cluster(pairs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """Class of each unit, and how often each class follows each.
 
     In every round one half of the words moves, so that neighbours don't change
-    places at once. The driver holds counts of words by class, which are bounded.
+    places at once. The driver holds counts of units by class, which are bounded.
     """
     units, many = CLUSTERED + SHAPES, CLASSES + SHAPES
+    left, right = F.floor(F.col("pair") / units), F.col("pair") % units
+    sides = [pairs.select(u.alias("unit"), o.alias("other"), F.lit(a).cast("long").alias("after"), "n") for u, o, a in ((right, left, 0), (left, right, 1))]
+    neighbours = stored(sides[0].union(sides[1]).repartition("unit"), "word_neighbours")
     classes = np.concatenate([np.arange(CLUSTERED) % CLASSES, CLASSES + np.arange(SHAPES)])
     for turn in range(ROUNDS + 1):
-        sums = pairs.mapInArrow(_neighbour_classes(classes), "at long, after double, before double").groupBy("at").agg(F.sum("after").alias("after"), F.sum("before").alias("before")).toPandas()
-        after, before = np.zeros((units, many)), np.zeros((units, many))
-        after.ravel()[sums["at"]], before.ravel()[sums["at"]] = sums["after"], sums["before"]
+        sums = neighbours.mapInArrow(_neighbour_classes(classes), "cell long, n double").toArrow()
+        before, after = np.bincount(sums["cell"].to_numpy(), sums["n"].to_numpy(), 2 * units * many).reshape(2, units, many)
         follows = np.zeros((many, many))
         np.add.at(follows, classes, after)
         if turn == ROUNDS:
@@ -185,7 +185,7 @@ def train(docs: DataFrame) -> tuple[ClassModel, DataFrame]:
         texts.mapInArrow(_count_words, "word long, shape long, n long").groupBy("word").agg(F.min("shape").alias("shape"), F.sum("n").alias("n")),
         "word_counts",
     )
-    top = counts.orderBy(F.desc("n"), "word").limit(LOOKED_UP).toPandas()
+    top = counts.orderBy(F.desc("n"), "word").limit(LOOKED_UP).toArrow().to_pandas()
     codes = top["word"].to_numpy(np.int64).view(np.uint64)
     units = np.where((np.arange(len(top)) < CLUSTERED - 1) | (codes == END), np.arange(len(top)), -1)
     units[codes == END] = CLUSTERED - 1
@@ -193,8 +193,8 @@ def train(docs: DataFrame) -> tuple[ClassModel, DataFrame]:
     vocabulary = Vocabulary(codes[order], top["n"].to_numpy(np.int64)[order], units[order])
     if not len(top):
         vocabulary = Vocabulary(np.array([END]), np.zeros(1, np.int64), np.array([CLUSTERED - 1]))
-    pairs = stored(texts.mapInArrow(_count_pairs(vocabulary), "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")), "word_pairs")
-    classes, follows = cluster(pairs)
+    pairs = texts.mapInArrow(_count_pairs(vocabulary), "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
+    classes, follows = cluster(stored(pairs, "word_pairs"))
     overall = (follows.sum(axis=0) + 1) / (follows.sum() + len(follows))
     next_class = (follows + 5 * overall) / (follows.sum(axis=1, keepdims=True) + 5)
     shapes = {r["shape"]: (r["n"], r["words"]) for r in counts.groupBy("shape").agg(F.sum("n").alias("n"), F.count("*").alias("words")).collect()}

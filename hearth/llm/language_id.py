@@ -197,7 +197,7 @@ def train(labelled: DataFrame, sample: int = 4000, slack: float = 1.5) -> Langua
     chosen = rows.where(place < share)
     aside: Column = F.pmod(F.xxhash64(F.lit("aside"), "doc_id"), F.lit(5)) == 0
     grams = chosen.where(~aside | (share >= 1)).select("lang", F.col("text").cast("binary").alias("text"))
-    counts = grams.mapInArrow(_count, "lang string, key long, n long").groupBy("lang", "key").agg(F.sum("n").alias("n")).toPandas()
+    counts = grams.mapInArrow(_count, "lang string, key long, n long").groupBy("lang", "key").agg(F.sum("n").alias("n")).toArrow().to_pandas()
     tables = {}
     for language, t in counts.groupby("lang"):
         keys, order = t["key"].to_numpy().view(np.uint64), np.argsort(t["key"].to_numpy().view(np.uint64))
