@@ -56,8 +56,9 @@ def with_anchors(docs: DataFrame, text: str, anchors: str) -> DataFrame:
 
 
 def sketch(anchors: str) -> Column:
-    """The smallest anchor hashes, in order, whatever their places."""
-    return F.slice(F.array_sort(F.array_distinct(F.transform(anchors, lambda a: a["hash"]))), 1, KEPT)
+    """The smallest anchor hashes, in order, whatever their places; 32 bits of each."""
+    hashes = F.transform(anchors, lambda a: F.shiftrightunsigned(a["hash"], 33).cast("int"))
+    return F.slice(F.array_sort(F.array_distinct(hashes)), 1, KEPT)
 
 
 def likeness(a: str, b: str) -> Column:
@@ -67,7 +68,7 @@ def likeness(a: str, b: str) -> Column:
 
 
 def as_text(hashes: str) -> Column:
-    return F.concat_ws("", F.transform(hashes, lambda h: F.lpad(F.hex(h), 16, "0")))
+    return F.concat_ws("", F.transform(hashes, lambda h: F.lpad(F.hex(h), 8, "0")))
 
 
 def _next_documents(docs: DataFrame) -> DataFrame:
