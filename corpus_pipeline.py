@@ -11,7 +11,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from hearth.llm import exact_copies, language_id, mixing, near_copies, packing
-from hearth.llm.queries import tokenizer_json
+from hearth.llm.queries import token_ranks
 from hearth.llm.storage import stored
 
 
@@ -37,7 +37,7 @@ def mixed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 def packed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Token ids of all documents, placed in sequences of 2048."""
-    return packing.pack_documents(docs, tokenizer_json(), capacity=2048)
+    return packing.pack_documents(docs, token_ranks(), capacity=2048)
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [

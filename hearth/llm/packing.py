@@ -9,7 +9,9 @@ sequence more than packing everything at once.
 
 from __future__ import annotations
 
+import base64
 import bisect
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,51 +27,44 @@ GROUP_PIECES = 8192
 _PIECES = "doc_id long, piece int, start long, length long, tokens binary"
 
 
+#: How the byte-level tokenizer splits a text before merging bytes.
+_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: Places where that split always falls: what lies between them is encoded by itself.
+_BREAK = re.compile(r"(?<=\S)(?= )")
+
+
 class _Encoder:
-    """Token ids of texts; words met before are looked up.
+    """Token ids of texts as little-endian 32-bit numbers; words met before are looked up."""
+
+    def __init__(self, ranks: bytes):
+        import tiktoken
+
+        merges = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
+        self._encoding = tiktoken.Encoding("bytes", pat_str=_PATTERN, mergeable_ranks=merges, special_tokens={})
+        self._known: dict[str, bytes] = {}
+
+    def __call__(self, text: str) -> bytes:
+        words, known = _BREAK.split(text), self._known
+        if len(known) > 500_000:
+            known.clear()
+        for word in set(words).difference(known):
+            known[word] = np.array(self._encoding.encode_ordinary(word), "<u4").tobytes()
+        return b"".join(map(known.__getitem__, words))
 
-    The tokenizer splits before every space that follows a letter, digit or
-    sign, so the parts between such spaces can be encoded one by one.
-    """
 
-    def __init__(self, tokenizer: str):
-        from tokenizers import Tokenizer
-
-        self._tokenizer = Tokenizer.from_str(tokenizer)
-        self._tokenizer.encode_special_tokens = True
-        self._known: dict[str, np.ndarray] = {}
-
-    def __call__(self, text: str) -> np.ndarray:
-        parts = text.split(" ")
-        words = [parts[0]]
-        for part in parts[1:]:
-            if words[-1] and not words[-1][-1].isspace():
-                words.append(" " + part)
-            else:
-                words[-1] += " " + part
-        known = self._known
-        new = [w for w in dict.fromkeys(words) if w not in known]
-        if new:
-            if len(known) > 500_000:
-                known.clear()
-                new = list(dict.fromkeys(words))
-            for word, found in zip(new, self._tokenizer.encode_batch(new, add_special_tokens=False), strict=True):
-                known[word] = np.array(found.ids, "<u4").tobytes()
-        return np.frombuffer(b"".join([known[w] for w in words]), "<u4")
-
-
-def _cut(tokenizer: str, capacity: int, end: int):
+def _cut(ranks: bytes, capacity: int, end: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = _Encoder(tokenizer)
+        encode, last = _Encoder(ranks), np.uint32(end).astype("<u4").tobytes()
         for batch in batches:
             ids, texts = batch.column("doc_id"), batch.column("text")
             _, offsets = binary_parts(texts)
             for a, b in chunks(offsets):
                 rows = []
                 for doc_id, text in zip(ids.slice(a, b - a).to_pylist(), texts.slice(a, b - a).to_pylist(), strict=True):
-                    tokens = np.append(encode(text or ""), np.uint32(end)).astype("<u4")
-                    cuts = [0, *range(len(tokens) % capacity or capacity, len(tokens) + 1, capacity)]
-                    rows += [(doc_id, i, x, y - x, tokens[x:y].tobytes()) for i, (x, y) in enumerate(zip(cuts, cuts[1:], strict=False))]
+                    tokens = encode(text or "") + last
+                    size = len(tokens) // 4
+                    cuts = [0, *range(size % capacity or capacity, size + 1, capacity)]
+                    rows += [(doc_id, i, x, y - x, tokens[4 * x : 4 * y]) for i, (x, y) in enumerate(zip(cuts, cuts[1:], strict=False))]
                 types = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary())
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True)],
@@ -79,15 +74,15 @@ def _cut(tokenizer: str, capacity: int, end: int):
     return run
 
 
-def tokenized_pieces(docs: DataFrame, tokenizer: str, capacity: int = 2048, end: int = 0) -> DataFrame:
+def tokenized_pieces(docs: DataFrame, ranks: bytes, capacity: int = 2048, end: int = 0) -> DataFrame:
     """``doc_id, piece, start, length, tokens``: each document's ids, then ``end``, cut where too long.
 
-    ``tokenizer`` is the JSON text of a byte-level tokenizer. ``tokens`` holds
+    ``ranks`` is the rank file of a byte-level tokenizer: a token in base64 and its id a line. ``tokens`` holds
     ids as little-endian 32-bit numbers. Null and empty texts give ``end``
     alone. All pieces are full but the first, which may be shorter.
     """
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).mapInArrow(
-        _cut(tokenizer, capacity, end), _PIECES
+        _cut(ranks, capacity, end), _PIECES
     )
 
 
@@ -138,6 +133,6 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     return dealt.groupBy("_group").applyInArrow(place, schema)
 
 
-def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 2048) -> DataFrame:
+def pack_documents(docs: DataFrame, ranks: bytes, capacity: int = 2048) -> DataFrame:
     """Tokenizes and packs whole documents, with their token ids."""
-    return pack_pieces(stored(tokenized_pieces(docs, tokenizer, capacity), "token_pieces"), capacity)
+    return pack_pieces(stored(tokenized_pieces(docs, ranks, capacity), "token_pieces"), capacity)

@@ -25,9 +25,9 @@ def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def tokenizer_json(folder: str | None = None) -> str:
-    """The byte-level tokenizer's file, from ``folder`` or the one that TOKENIZER_DIR names."""
-    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+def token_ranks(folder: str | None = None) -> bytes:
+    """The byte-level tokenizer's vocabulary, from ``folder`` or the one that TOKENIZER_DIR names."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as file:
         return file.read()
 
 
@@ -56,7 +56,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in training sequences of 2048 tokens."""
-    pieces = packing.tokenized_pieces(_table(spark, data_dir, "documents"), tokenizer_json(), capacity=2048)
+    pieces = packing.tokenized_pieces(_table(spark, data_dir, "documents"), token_ranks(), capacity=2048)
     light = pieces.withColumn("ids_crc32", F.crc32("tokens")).drop("tokens")
     return packing.pack_pieces(stored(light, "token_pieces"), capacity=2048)
 
