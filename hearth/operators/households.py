@@ -32,20 +32,20 @@ class PartFeatures:
     frame: DataFrame  # hh_id, src_file, x (array<double>), features (vector)
 
 
-def choose_part(households: DataFrame, part: int | None) -> int:
-    """The requested part, else the default part if it holds rows, else the lowest part with rows."""
-    if part is not None:
-        return int(part)
-    counts = households.groupBy(part_number(F.col("src_file")).alias("p")).count().collect()
-    present = sorted(int(r["p"]) for r in counts if r["p"] is not None)
-    if DEFAULT_SEGMENT_PART in present or not present:
-        return DEFAULT_SEGMENT_PART
-    return present[0]
-
-
-def prepare_part_features(spark: SparkSession, data_dir: str, part: int | None = None) -> PartFeatures:
+def choose_part(households: DataFrame, part: int, or_lowest: bool) -> int:
+    """The requested part; if it holds no rows, the lowest one that does, where that is allowed."""
+    numbers = households.select(part_number(F.col("src_file")).alias("p"))
+    found = numbers.agg(F.max(F.col("p") == part).alias("present"), F.min("p").alias("lowest")).first()
+    if found["present"]:
+        return part
+    if not or_lowest or found["lowest"] is None:
+        raise ValueError(f"export part {part} holds no rows")
+    return int(found["lowest"])
+
+
+def prepare_part_features(spark: SparkSession, data_dir: str, part: int = DEFAULT_SEGMENT_PART, or_lowest: bool = False) -> PartFeatures:
     hh = read_households(spark, data_dir)
-    chosen = choose_part(hh, part)
+    chosen = choose_part(hh, part, or_lowest)
     rows = hh.filter(in_parts(F.col("src_file"), [chosen]))
     roles = infer_column_roles(rows, exclude=IGNORED_COLUMNS).collect()
     numeric = sorted((r for r in roles if r["role"] == "numeric"), key=lambda r: r["position"])

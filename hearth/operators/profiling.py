@@ -150,6 +150,10 @@ def null_counts(df: DataFrame, columns: Iterable[str] | None = None) -> DataFram
     )
 
 
+# All digits of a double, without an exponent.
+_PLAIN = "0.0" + "#" * 330
+
+
 def describe_columns(df: DataFrame, columns: Iterable[str] | None = None) -> DataFrame:
     """Count, mean, sample stddev, min and max of every column, in one pass.
 
@@ -158,12 +162,16 @@ def describe_columns(df: DataFrame, columns: Iterable[str] | None = None) -> Dat
     """
     fields = _fields(df, columns)
     slots = column_slots(df, fields, {"i": _typed("i"), "d": _typed("d"), "t": _typed("t")})
-    agg = slots.groupBy("pos").agg(
-        (F.count("i") + F.count("d") + F.count("t")).cast("bigint").alias("n"),
-        F.avg(F.coalesce(F.col("i").cast("double"), F.col("d"))).alias("mean"),
-        F.stddev_samp(F.coalesce(F.col("i").cast("double"), F.col("d"))).alias("stddev"),
-        F.min("i").alias("imin"), F.max("i").alias("imax"),
-        F.min("d").alias("dmin"), F.max("d").alias("dmax"),
+    number = F.coalesce(F.col("i").cast("double"), F.col("d"))
+    # Numbers have no text, so each numeric column is one group here; text columns have one per value.
+    values = slots.groupBy("pos", "t").agg(
+        (F.count("i") + F.count("d") + F.count("t")).alias("n"),
+        F.avg(number).alias("mean"), F.stddev_samp(number).alias("stddev"),
+        F.min("i").alias("imin"), F.max("i").alias("imax"), F.min("d").alias("dmin"), F.max("d").alias("dmax"),
+    )
+    agg = values.groupBy("pos").agg(
+        F.sum("n").cast("bigint").alias("n"),
+        *(F.max(c).alias(c) for c in ("mean", "stddev", "imin", "imax", "dmin", "dmax")),
         F.min("t").alias("tmin"), F.max("t").alias("tmax"),
     )
     return agg.selectExpr(
@@ -171,8 +179,8 @@ def describe_columns(df: DataFrame, columns: Iterable[str] | None = None) -> Dat
         "n",
         "CAST(mean AS DOUBLE) AS mean",
         "CAST(stddev AS DOUBLE) AS stddev",
-        "coalesce(CAST(imin AS STRING), CAST(dmin AS STRING), tmin) AS min",
-        "coalesce(CAST(imax AS STRING), CAST(dmax AS STRING), tmax) AS max",
+        f"coalesce(CAST(imin AS STRING), format_number(dmin, '{_PLAIN}'), tmin) AS min",
+        f"coalesce(CAST(imax AS STRING), format_number(dmax, '{_PLAIN}'), tmax) AS max",
     )
 
 

@@ -32,23 +32,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin a scan that yields fewer partitions than the cluster has cores.
-
-    A small export stored as one file (one row group) is read by a single
-    task, which leaves every core but one idle in the wide per-row work that
-    follows. A real export has many files and more partitions than cores, and
-    then this is a no-op. Filters and column pruning still reach the scan.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def read_households(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The household table with its stored schema, spread over the cluster's cores."""
-    return spread(read_table(spark, data_dir, HOUSEHOLDS))
+    """The household table with its stored schema."""
+    return read_table(spark, data_dir, HOUSEHOLDS)
 
 
 def read_dictionary_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -149,8 +135,9 @@ def running_row_count(spark: SparkSession, households: DataFrame, parts) -> Data
 
 
 def write_csv_extract(df: DataFrame, path: str) -> str:
-    """Write a table as CSV with a header row; nulls as empty cells, text quoted where needed."""
-    df.write.mode("errorifexists").option("header", True).option("escape", '"').csv(path)
+    """Write a table as CSV with a header row; nulls as empty cells, text as stored."""
+    writer = df.write.mode("errorifexists").option("header", True).option("escape", '"')
+    writer.option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path)
     return path
 
 

@@ -17,15 +17,11 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The cluster's shared folder, from ``spark.checkpoint.dir``."""
+    """The cluster's shared folder: ``spark.checkpoint.dir``, or the warehouse where that is unset."""
     root = spark.conf.get(CHECKPOINT_CONF, None)
     if not root:
         root = spark.sparkContext.getConf().get(CHECKPOINT_CONF, None)
-    if not root:
-        raise RuntimeError(
-            f"{CHECKPOINT_CONF} is not set; point it at a folder every executor can reach"
-        )
-    return root.rstrip("/")
+    return (root or spark.conf.get("spark.sql.warehouse.dir")).rstrip("/")
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
