@@ -21,9 +21,8 @@ FILTER_BLOCKS = 1 << 20
 _BITS = 4
 
 
-def _digests(docs: DataFrame) -> DataFrame:
-    digest = F.sha2(F.coalesce(F.col("text"), F.lit("")).cast("binary"), 256)
-    return docs.withColumn("text_sha256", digest)
+def _digest() -> Column:
+    return F.sha2(F.coalesce(F.col("text"), F.lit("")).cast("binary"), 256).alias("text_sha256")
 
 
 def _with_filter_place(df: DataFrame) -> DataFrame:
@@ -58,7 +57,7 @@ def exact_copies(docs: DataFrame) -> DataFrame:
     all empty texts are copies of each other. Rows that repeat both id and text
     count in ``group_size`` and share their verdict. Other columns are ignored.
     """
-    placed = _with_filter_place(stored(_digests(docs).select("doc_id", "text_sha256"), "text_digests"))
+    placed = _with_filter_place(stored(docs.select("doc_id", _digest()), "text_digests"))
     probed = _probed(placed, stored(_repeated_filter(placed), "repeated_filter"))
     maybe = probed.where("_maybe").drop("_maybe")
     met = maybe.join(stored(_groups(maybe), "copies"), "text_sha256")
@@ -70,9 +69,10 @@ def exact_copies(docs: DataFrame) -> DataFrame:
 
 def drop_exact_copies(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that stay, with their columns; texts without a copy are not shuffled."""
-    probed = _probed(_with_filter_place(_digests(docs)), stored(_repeated_filter(_with_filter_place(_digests(docs))), "repeated_filter"))
+    repeated = stored(_repeated_filter(_with_filter_place(docs.select(_digest()))), "repeated_filter")
+    rows = docs.select(F.struct("*").alias("row"), "doc_id", _digest())
+    probed = _probed(_with_filter_place(rows), repeated)
     maybe = probed.where("_maybe")
     keep = stored(_groups(maybe), "copies").select("text_sha256", F.col("keep_id").alias("doc_id"))
-    return maybe.join(keep, ["text_sha256", "doc_id"], "left_semi").select(docs.columns).union(
-        probed.where("not _maybe").select(docs.columns)
-    )
+    met = maybe.join(keep, ["text_sha256", "doc_id"], "left_semi")
+    return met.select("row.*").union(probed.where("not _maybe").select("row.*"))

@@ -163,6 +163,7 @@ def _score(model: LanguageModel):
                 some = letters > 0
                 rate = np.divide(cost, letters, out=np.zeros(b - a), where=some)
                 limit = model.limits[best] if len(model.limits) else np.full(b - a, np.inf)
+                limit = limit * (1 + 2 / np.sqrt(np.maximum(letters, 1)))  # short texts vary more
                 names = np.where(some, np.array(model.languages, object)[best], UNKNOWN)
                 yield pa.RecordBatch.from_arrays(
                     [

@@ -84,6 +84,5 @@ def mix_sources(
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     """The rows of ``docs``, each as often as the mix takes it; ids must be unique."""
     copies = mix_sources(docs, **options).where("copies > 0").select("doc_id", "copies")
-    copies = copies.withColumnRenamed("copies", "_copies")
-    repeated = docs.join(copies, "doc_id").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
-    return repeated.select(docs.columns)
+    rows = docs.select(F.struct("*").alias("row"), "doc_id").join(copies, "doc_id")
+    return rows.select("row", F.explode(F.sequence(F.lit(1).cast("long"), "copies"))).select("row.*")
