@@ -13,5 +13,5 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     The files survive lost executors, and lineage starts anew from them.
     """
     path = run_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
