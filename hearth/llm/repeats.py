@@ -30,6 +30,7 @@ from hearth.llm.windows import window_runs
 #: From so many different runs of one key, windows are compared one by one.
 CROWDED = 2000
 _CROWDED_IN_BATCH = 64
+_COMPARED = 1500
 _OPEN, _REPEATED, _SINGLE, _WITNESS = range(4)
 _RUNS = "route long, key long, span long, doc_id long, start long, count long, state int"
 
@@ -145,6 +146,15 @@ def _segments(key, window, doc_id, start, text) -> pa.RecordBatch:
     )
 
 
+def _whole_keys(rows: pa.Table) -> Iterator[pa.Table]:
+    """Slices of about ``_COMPARED`` rows that don't part a key, small enough for a processor's cache."""
+    key, at = rows.column("key").to_numpy(), 0
+    while at < len(key):
+        to = int(np.searchsorted(key, key[min(at + _COMPARED, len(key)) - 1], side="right"))
+        yield rows.slice(at, to - at)
+        at = to
+
+
 def _match(units: Units, length: int, matcher: Matcher):
     """Compares the texts of each key; rows come sorted by key, then by place in the corpus."""
 
@@ -172,11 +182,10 @@ def _match(units: Units, length: int, matcher: Matcher):
             rows = pa.Table.from_batches(held)
             key = rows.column("key").to_numpy()
             done = int(np.searchsorted(key, key[-1]))
-            if done:
-                yield compared(rows.slice(0, done))
+            yield from map(compared, _whole_keys(rows.slice(0, done)))
             held = rows.slice(done).combine_chunks().to_batches()
         if held:
-            yield compared(pa.Table.from_batches(held))
+            yield from map(compared, _whole_keys(pa.Table.from_batches(held)))
 
     return run
 
