@@ -136,26 +136,3 @@ def seeded_uniform(seed: int, *keys: Column) -> Column:
 
 def sql_double_array(values) -> str:
     return "array(" + ", ".join(repr(float(v)) + "D" for v in values) + ")"
-
-
-def nearest_centre(point: Column, centres: list[list[float]]) -> Column:
-    """Struct(cluster, dist2) of the nearest centre to an array<double> point.
-
-    Distances are computed with SQL higher-order functions against a literal
-    array of centres, so the whole assignment stays in the JVM. Ties go to the
-    lower cluster number (``array_position`` finds the first minimum).
-    """
-    lit_centres = F.expr("array(" + ", ".join(sql_double_array(c) for c in centres) + ")")
-    dists = F.transform(
-        lit_centres,
-        lambda ctr: F.aggregate(
-            F.zip_with(point, ctr, lambda a, b: (a - b) * (a - b)),
-            F.lit(0.0),
-            lambda acc, v: acc + v,
-        ),
-    )
-    best = F.array_min(dists)
-    return F.struct(
-        (F.array_position(dists, best) - 1).cast("int").alias("cluster"),
-        best.alias("dist2"),
-    )

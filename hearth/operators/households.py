@@ -10,17 +10,21 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml.feature import PCA, StandardScaler
+from pyspark.ml.feature import PCA, ElementwiseProduct, SQLTransformer, VectorAssembler
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import Vectors
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearth.functions.columns import in_parts, part_number
+from hearth.functions.columns import in_parts, part_number, part_prefix
 from hearth.operators.profiling import infer_column_roles, number_sql
 from hearth.sources.tables import DEFAULT_SEGMENT_PART, read_households
 
 # Components kept by the household reduction.
 HOUSEHOLD_COMPONENTS = 200
+# A component whose deviation is below this share of the largest holds only rounding errors.
+CONSTANT_SHARE = 1e-9
 IGNORED_COLUMNS = ("hh_id", "src_file", "loc")
 
 
@@ -28,7 +32,7 @@ IGNORED_COLUMNS = ("hh_id", "src_file", "loc")
 class PartFeatures:
     part: int
     columns: list[str]
-    means: dict[str, float]
+    values: list[str]  # SQL of each numeric column, nulls imputed
     frame: DataFrame  # hh_id, src_file, x (array<double>), features (vector)
 
 
@@ -56,7 +60,7 @@ def prepare_part_features(spark: SparkSession, data_dir: str, part: int = DEFAUL
     frame = rows.selectExpr("hh_id", "src_file", "array(" + ", ".join(filled) + ") AS x").withColumn(
         "features", array_to_vector("x")
     )
-    return PartFeatures(chosen, cols, means, frame)
+    return PartFeatures(chosen, cols, filled, frame)
 
 
 def reduce(prepared: PartFeatures, k: int = HOUSEHOLD_COMPONENTS):
@@ -67,6 +71,22 @@ def reduce(prepared: PartFeatures, k: int = HOUSEHOLD_COMPONENTS):
 
 
 def rescale(projected: DataFrame):
-    """Divide each component by its sample deviation (a constant one becomes 0)."""
-    model = StandardScaler(withMean=False, withStd=True, inputCol="pca", outputCol="scaled").fit(projected)
+    """Divide each component by its sample deviation; one that is constant up to rounding becomes 0."""
+    std = projected.select(Summarizer.std(F.col("pca"))).first()[0].toArray()
+    scale = [1.0 / s if s > CONSTANT_SHARE * std.max() else 0.0 for s in std]
+    model = ElementwiseProduct(scalingVec=Vectors.dense(scale), inputCol="pca", outputCol="scaled")
     return model, model.transform(projected)
+
+
+def raw_record_stages(prepared: PartFeatures) -> list:
+    """Stages that turn any household record into the fit's feature vector, with the fit's means.
+
+    They also mark the records of the fitted part in ``in_fitted_part``.
+    """
+    names = [f"numeric_{i}" for i in range(len(prepared.columns))]
+    values = ", ".join(f"{sql} AS {name}" for sql, name in zip(prepared.values, names))
+    fitted = f"coalesce(startswith(src_file, '{part_prefix(prepared.part)}'), false) AS in_fitted_part"
+    return [
+        SQLTransformer(statement=f"SELECT *, {fitted}, {values} FROM __THIS__"),
+        VectorAssembler(inputCols=names, outputCol="features", handleInvalid="keep"),
+    ]

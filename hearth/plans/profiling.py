@@ -10,8 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hearth.functions.columns import sql_name
 from hearth.operators import profiling, themes
 from hearth.sources.tables import read_dictionary_table, read_households
+from hearth.workspace import run_dir
 
 # The coded columns the supervised models use, plus the one they drop.
 MODEL_CODE_COLUMNS = ("F14593", "F9268", "F5558", "F7504", "F10710", "F10952", "F3471")
@@ -84,3 +86,27 @@ def duplicate_households(spark: SparkSession, data_dir: str) -> DataFrame:
     from hearth.operators.quality import duplicate_summary
 
     return duplicate_summary(read_households(spark, data_dir))
+
+
+def split_by_role(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Each record's numeric cells as doubles and its categorical cells as text, in table order.
+
+    Both sides are also written as tables of their own, under the columns' names.
+    """
+    hh = read_households(spark, data_dir)
+    roles = profiling.infer_column_roles(hh, exclude=("hh_id", "src_file", "loc")).orderBy("position").collect()
+    types = {f.name: f.dataType for f in hh.schema.fields}
+    sides = {"numeric": {}, "categorical": {}}
+    for name, role in ((r["column_name"], r["role"]) for r in roles):
+        text = f"CAST({sql_name(name)} AS STRING)"
+        sides[role][name] = profiling.number_sql(name, types[name]) if role == "numeric" else text
+    target = out_dir or run_dir(spark, "split_by_role")
+    for role, cells in sides.items():
+        named = [f"{sql} AS {sql_name(name)}" for name, sql in cells.items()]
+        hh.selectExpr("hh_id", "src_file", *named).write.parquet(f"{target}/{role}")
+    return hh.selectExpr(
+        "hh_id",
+        "src_file",
+        f"CAST(array({', '.join(sides['numeric'].values())}) AS array<double>) AS numbers",
+        f"CAST(array({', '.join(sides['categorical'].values())}) AS array<string>) AS categories",
+    )
