@@ -5,7 +5,7 @@ Subpackages:
 * ``sources``   -- reading the household table, its export parts, the column
   dictionary, CSV extracts and the export folder listing; incremental loads.
 * ``functions`` -- column expressions (flag encoding, sentinel repair, decimal
-  parsing, seeded hashing, nearest-centre assignment).
+  parsing, seeded hashing).
 * ``operators`` -- DataFrame-to-DataFrame building blocks: profiling, segment
   statistics, correlation, PCA, k-means, tree models, sampling, validation.
 * ``plans``     -- the end-to-end jobs, one function per report or model,
