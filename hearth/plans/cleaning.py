@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from hearth.functions.columns import encode_flag, parse_decimal, qcol, sql_name
 from hearth.operators import profiling, quality, themes
+from hearth.operators.ranges import lower_median
 from hearth.sources.tables import read_dictionary_table, read_households
 from hearth.workspace import run_dir
 
@@ -131,19 +132,11 @@ def train_test_split(spark: SparkSession, data_dir: str, seed: int = 42, train_s
 
 
 def spend_baseline_mae(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Error of always predicting the lower median spend.
-
-    The exact lower median is ``percentile_disc(0.5)``, whose buffer holds
-    distinct values with counts (bounded by the spend domain, not by rows); the
-    mean absolute deviation from it is a second, fully parallel pass.
-    """
-    hh = clean_records(read_households(spark, data_dir))
-    spend = hh.select(F.col(SPEND_LABEL).alias("v")).filter(F.col("v").isNotNull())
-    med = spend.selectExpr("count(1) AS n", "percentile_disc(0.5) WITHIN GROUP (ORDER BY v) AS median").first()
-    median = med["median"]
-    mae = spend.agg(F.avg(F.abs(F.col("v") - F.lit(median))).alias("mae")) if median is not None else None
-    mae_value = mae.first()["mae"] if mae is not None else None
-    return spark.createDataFrame([(int(med["n"]), median, mae_value)], "n bigint, median double, mae double")
+    """Error of always predicting the lower median spend."""
+    spend = clean_records(read_households(spark, data_dir)).select(F.col(SPEND_LABEL).alias("v"))
+    n, median = lower_median(spend, "v")
+    mae = spend.agg(F.avg(F.abs(F.col("v") - F.lit(median))).alias("mae"))
+    return mae.select(F.lit(n).cast("bigint").alias("n"), F.lit(median).cast("double").alias("median"), F.col("mae").cast("double"))
 
 
 def density_stratified_sample(spark: SparkSession, data_dir: str, seed: int = 11, fraction: float = 0.01,
