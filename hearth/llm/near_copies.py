@@ -4,7 +4,9 @@
    sets are one from here on.
 2. Signatures are cut into bands. Documents that share a band are linked to one
    of them, if their signatures agree enough, and linked documents form a
-   family: a loose superset of the groups sought.
+   family. Where a band's documents are still in different families, all of
+   them are compared with each other, so that families are a loose superset of
+   the groups sought.
 3. Within families, all full sets are compared exactly, in blocks of bounded
    size, and true links are joined into components.
 """
@@ -28,6 +30,8 @@ SLOTS = 251
 BAND_ROWS = 7
 #: Documents compared at once; larger families are compared block by block.
 BLOCK = 1024
+#: Tasks that groups of a single block are dealt out to.
+SMALL_TASKS = 4096
 _COLUMNS_AT_ONCE = 4096
 
 
@@ -115,6 +119,56 @@ def _agreeing(least: float):
     return run
 
 
+def _lowest_reachable(ids: np.ndarray, near: np.ndarray) -> np.ndarray:
+    """The smallest id that each one is linked to, over any number of steps."""
+    label = ids
+    while True:
+        lower = np.minimum(label, np.where(near, label[None, :], label[:, None]).min(axis=1))
+        if (lower == label).all():
+            return label
+        label = lower
+
+
+def _groups(table: pa.Table) -> tuple[pa.Table, np.ndarray, list[tuple[int, int]]]:
+    """A task's rows by component and id, their ids, and where each component starts and ends."""
+    table = table.sort_by([("component", "ascending"), ("doc_id", "ascending")]).combine_chunks()
+    of = table.column("component").to_numpy()
+    cuts = [0, *(np.flatnonzero(np.diff(of)) + 1).tolist(), len(of)]
+    return table, table.column("doc_id").to_numpy(), list(zip(cuts, cuts[1:], strict=False))
+
+
+def _agreeing_within(least: float):
+    """Links each document to the smallest one that it agrees with in its band, over any number of steps."""
+
+    def run(table: pa.Table) -> pa.Table:
+        table, ids, groups = _groups(table)
+        signatures = binary_parts(table.column("signature").combine_chunks())[0].reshape(-1, SLOTS)
+        labels = []
+        for x, y in groups:
+            own = signatures[x:y]
+            near = np.concatenate([(own[i : i + 64, None] == own[None]).mean(axis=2) >= least for i in range(0, y - x, 64)])
+            labels.append(_lowest_reachable(ids[x:y], near))
+        links = pa.table({"a": ids, "b": np.concatenate(labels)})
+        return links.filter(pa.array(links["a"].to_numpy() != links["b"].to_numpy()))
+
+    return run
+
+
+def _undecided(banded: DataFrame, families: DataFrame) -> DataFrame:
+    """``node, component``: documents of the bands, here components, that lie in several families.
+
+    A band of two is decided, as its documents were compared. Of bands with the
+    same documents one is enough.
+    """
+    family = F.coalesce("component", "doc_id")
+    bands = banded.join(families.withColumnRenamed("node", "doc_id"), "doc_id", "left").groupBy("band").agg(
+        F.count("*").alias("n"), F.min(family).alias("low"), F.max(family).alias("high"),
+        F.bit_xor(F.xxhash64("doc_id")).alias("x"), F.bit_xor(F.xxhash64(F.lit(1), "doc_id")).alias("y"),
+    )
+    open_bands = bands.where("n > 2 and low <> high").groupBy("n", "x", "y").agg(F.min("band").alias("band"))
+    return banded.join(open_bands.select("band"), "band").select(F.col("doc_id").alias("node"), F.col("band").alias("component"))
+
+
 def _families(signed: DataFrame, similarity: float) -> DataFrame:
     banded = signed.select("doc_id", F.explode("bands").alias("band"))
     shared = banded.groupBy("band").agg(F.min_by("doc_id", F.xxhash64("band", "doc_id")).alias("hub"), F.count("*").alias("n"))
@@ -123,7 +177,14 @@ def _families(signed: DataFrame, similarity: float) -> DataFrame:
     mine = signed.select(F.col("doc_id").alias("a"), "signature")
     hubs = signed.select(F.col("doc_id").alias("b"), F.col("signature").alias("other"))
     likely = pairs.join(mine, "a").join(hubs, "b").mapInArrow(_agreeing(similarity - 0.15), "a long, b long")
-    return components(likely)
+    families = stored(components(likely), "hub_families")
+    undecided = stored(_undecided(banded, families), "undecided_bands")
+    rows = undecided.count()
+    if not rows:
+        return families
+    tasks = _in_blocks(undecided, max(SMALL_TASKS, rows // BLOCK))
+    more = tasks.join(signed.select("doc_id", "signature"), "doc_id").groupBy("task").applyInArrow(_agreeing_within(similarity - 0.15), "a long, b long")
+    return components(families.toDF("a", "b").union(more))
 
 
 def _sets(words: int):
@@ -165,26 +226,18 @@ def _linked(percent: int):
         sizes = lists.value_lengths().to_numpy()
         own = np.repeat(np.arange(len(ids)), sizes)
         common = _common(lists.flatten().to_numpy(), own, len(ids))
-        near = 100 * common >= percent * (sizes[:, None] + sizes[None, :] - common)
-        label = ids
-        while True:
-            lower = np.minimum(label, np.where(near, label[None, :], label[:, None]).min(axis=1))
-            if (lower == label).all():
-                return label
-            label = lower
+        return _lowest_reachable(ids, 100 * common >= percent * (sizes[:, None] + sizes[None, :] - common))
 
     def run(table: pa.Table) -> pa.Table:
-        table = table.sort_by([("component", "ascending"), ("doc_id", "ascending")]).combine_chunks()
-        ids, of = table.column("doc_id").to_numpy(), table.column("component").to_numpy()
+        table, ids, groups = _groups(table)
         lists = table.column("shingles").combine_chunks()
-        cuts = [0, *(np.flatnonzero(np.diff(of)) + 1).tolist(), len(of)]
-        labels = [family(ids[x:y], lists.slice(x, y - x)) for x, y in zip(cuts, cuts[1:], strict=False)]
+        labels = [family(ids[x:y], lists.slice(x, y - x)) for x, y in groups]
         return pa.table({"a": ids, "b": np.concatenate(labels)})
 
     return run
 
 
-def _in_blocks(families: DataFrame) -> DataFrame:
+def _in_blocks(families: DataFrame, small_tasks: int = SMALL_TASKS) -> DataFrame:
     """Tasks of at most two blocks, so that each two documents of a family meet in one of them."""
     sizes = families.groupBy("component").agg(F.ceil(F.count("*") / F.lit(BLOCK)).alias("blocks"))
     block = F.pmod(F.xxhash64("node"), F.col("blocks"))
@@ -194,7 +247,7 @@ def _in_blocks(families: DataFrame) -> DataFrame:
         .where("blocks = 1 or block <> other")
         .select(
             F.col("node").alias("doc_id"), "component",
-            F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("component"), F.lit(4096)))
+            F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("component"), F.lit(small_tasks)))
             .otherwise(F.xxhash64("component", F.least("block", "other"), F.greatest("block", "other"))).alias("task"),
         )
     )

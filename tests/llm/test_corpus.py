@@ -127,6 +127,18 @@ def test_near_copies(docs, rows):
     assert near_copies.drop_near_copies(docs).columns == docs.columns
 
 
+@pytest.mark.parametrize("block", [1024, 64])
+def test_near_copies_in_a_crowded_band_are_one_family(spark, monkeypatch, block):
+    monkeypatch.setattr(near_copies, "BLOCK", block)
+    draw = np.random.default_rng(3)
+    # signatures made up for the test: 200 unlike ones and two equal ones, all in one band
+    signatures = draw.integers(0, 256, (202, near_copies.SLOTS), np.uint8)
+    signatures[150] = signatures[40]
+    signed = spark.createDataFrame([(i, bytearray(s), [7]) for i, s in enumerate(signatures)], "doc_id long, signature binary, bands array<long>")
+    found = {r["node"]: r["component"] for r in near_copies._families(signed, 0.85).collect()}
+    assert {i: c for i, c in found.items() if i in (40, 150) or i != c} == {40: 40, 150: 40}
+
+
 def test_mixed_rows_keep_their_columns(docs):
     copies = by_id(mixing.mix_sources(docs))
     mixed = mixing.mixed_documents(docs)
