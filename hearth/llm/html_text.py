@@ -11,6 +11,7 @@ import html
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import lru_cache
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -21,22 +22,31 @@ _TOKEN = re.compile(
     r"|<(/?)([a-zA-Z][a-zA-Z0-9-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*>",
     re.S | re.I,
 )
-_NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
-_HIDDEN = re.compile(r"\bhidden\b(?!\s*=\s*[\"']?false)|aria-hidden\s*=\s*[\"']?true|display\s*:\s*none", re.I)
+_ATTRIBUTE = re.compile(r"([^\s=\"'/>]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+)))?")
+_NOT_SHOWN = re.compile(r"display\s*:\s*none", re.I)
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that start a block of their own; others run on within a line.
 _BLOCKS = set(
     "address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure footer form "
     "h1 h2 h3 h4 h5 h6 head header hr html li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul".split()
 )
-_BOILERPLATE = set("aside button dialog footer form head menu nav select".split())
-#: Words in class, id or role that mark what is not part of an article.
+_BOILERPLATE = set("aside button dialog footer head menu nav select".split())
+#: Names in class, id or role that mark what is not part of an article.
 _MARKS = set(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies "
     "disclaimer disqus footer menu modal nav navbar navigation newsletter notice notices popup promo promoted recommended "
     "related replies respond share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
+#: Words that may stand beside a mark in a name, as in "site-footer"; "with-sidebar" marks nothing.
+_BESIDE = set("area block bottom box container global inner left list main page right section site top wrap wrapper".split())
 _PARAGRAPHS = set("p pre blockquote td li dd".split())
+#: What ends an element whose end tag was left out; a paragraph ends at any block.
+_ENDED_BY = {
+    "p": _BLOCKS, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "tbody", "tfoot"},
+    "td": {"td", "th", "tr", "tbody", "tfoot"}, "th": {"td", "th", "tr", "tbody", "tfoot"},
+}
+#: Characters outside links from which a block's text counts as prose.
+_PROSE = 80
 
 
 @dataclass
@@ -49,13 +59,25 @@ class _Node:
     score: float = 0.0
 
 
-def _unwanted(tag: str, attributes: str, inside: _Node) -> bool:
+def _attributes(text: str) -> dict[str, str]:
+    return {name.lower(): a or b or c for name, a, b, c in reversed(_ATTRIBUTE.findall(text))}
+
+
+def _role(tag: str, attributes: str, inside: _Node) -> str:
+    """"boilerplate" for what is never part of an article or not shown, "marked" for what may hold one, or ""."""
     if tag in _BOILERPLATE or (tag == "header" and not _within(inside, "article")):
-        return True
-    if not attributes:
-        return False
-    names = " ".join(a or b or c for a, b, c in _NAMES.findall(attributes))
-    return bool(_HIDDEN.search(attributes)) or not _MARKS.isdisjoint(re.split(r"[^a-z]+", names.lower()))
+        return "boilerplate"
+    own = {name.lower(): a or b or c for name, a, b, c in reversed(_ATTRIBUTE.findall(attributes))}
+    if own.get("hidden", "false").lower() != "false" or own.get("aria-hidden", "").lower() == "true" or _NOT_SHOWN.search(own.get("style", "")):
+        return "boilerplate"
+    names = " ".join(own.get(key, "") for key in ("class", "id", "role")).lower().split()
+    return "marked" if tag == "form" or any(map(_is_mark, names)) else ""
+
+
+@lru_cache(4096)
+def _is_mark(name: str) -> bool:
+    words = set(re.split(r"[^a-z]+", name)) - {""}
+    return not _MARKS.isdisjoint(words) and words <= _MARKS | _BESIDE
 
 
 def _within(node: _Node | None, tag: str) -> bool:
@@ -67,12 +89,30 @@ def _within(node: _Node | None, tag: str) -> bool:
 
 
 def _tree(page: str) -> tuple[_Node, list[_Node]]:
-    """The page's blocks without boilerplate; unclosed paragraphs end where the next block starts."""
+    """The page's blocks without boilerplate; unclosed paragraphs end where the next block starts.
+
+    A marked element that holds most of the page's prose is read like any other.
+    """
+    opened: set[int] = set()
+    while True:
+        root, nodes, prose = _read(page, opened)
+        most = max(prose, key=prose.__getitem__)
+        if most < 0 or 2 * prose[most] <= sum(prose.values()):
+            return root, nodes
+        opened.add(most)
+
+
+def _read(page: str, opened: set[int]) -> tuple[_Node, list[_Node], dict[int, int]]:
+    """The tree, and the length of the prose in each marked element left out, by its place; -1 is for the tree's own."""
     root = node = _Node("root")
     nodes, at, links = [root], 0, 0
     skipped: list[str] = []
+    prose, marked, outside, run = {-1: 0}, -1, 0, 0
 
     def say(text: str) -> None:
+        nonlocal run
+        if not links:
+            run += len(text.strip())
         if text and not skipped:
             text = html.unescape(text)
             node.parts.append(text)
@@ -80,19 +120,39 @@ def _tree(page: str) -> tuple[_Node, list[_Node]]:
             node.text += size
             node.linked += size * (links > 0)
 
+    def end_run() -> None:
+        nonlocal run
+        if run >= _PROSE and (marked >= 0 or not skipped):
+            prose[marked] += run
+        run = 0
+
     for token in _TOKEN.finditer(page):
         say(page[at : token.start()])
         at = token.end()
         closing, tag = token[2], (token[3] or "").lower()
         if not tag:
             continue
+        if tag in _BLOCKS or tag in skipped:
+            end_run()
+        while not closing and len(skipped) > 1 and tag in _ENDED_BY.get(skipped[-1], ()):
+            skipped.pop()
+        if skipped and (
+            tag in _BLOCKS and tag not in skipped and _within(node, tag) if closing
+            else len(skipped) == 1 and tag in _ENDED_BY.get(skipped[0], ())
+        ):
+            skipped.clear()
+            marked, links = -1, outside
         if skipped:
+            if tag == "a":
+                links = 0 if closing else 1
             if tag == skipped[0] or tag in _BLOCKS:
                 if not closing and tag not in _VOID:
                     skipped.append(tag)
                 elif closing and tag in skipped:
                     while skipped.pop() != tag:
                         pass
+            if not skipped:
+                marked, links = -1, outside
             continue
         if tag == "a":
             links = max(0, links + (-1 if closing else 1))
@@ -106,8 +166,13 @@ def _tree(page: str) -> tuple[_Node, list[_Node]]:
                     node = node.parent
                 node = node.parent
                 links = 0
-        elif tag not in _VOID and _unwanted(tag, token[4], node):
+        elif tag not in _VOID and token.start() not in opened and (role := _role(tag, token[4], node)):
+            end_run()
             skipped.append(tag)
+            outside = links
+            if role == "marked":
+                marked = token.start()
+                prose[marked] = 0
         elif tag in _BLOCKS:
             if node.tag == "p" or (node.tag == tag and tag in ("li", "dd", "dt", "td", "th", "tr")):
                 node = node.parent
@@ -116,7 +181,8 @@ def _tree(page: str) -> tuple[_Node, list[_Node]]:
             nodes.append(child)
             node = child
     say(page[at:])
-    return root, nodes
+    end_run()
+    return root, nodes, prose
 
 
 def _text(node: _Node) -> list[str]:

@@ -237,6 +237,21 @@ def test_main_text():
     assert html_text.main_text(None) == html_text.main_text("") == html_text.main_text("<nav>x</nav>") == ""
 
 
+@pytest.mark.parametrize("wrapper", [
+    'div class="overflow-hidden"', 'div title="The hidden valley"', 'div class="content with-sidebar"',
+    'div class="post has-comments"', 'div class="sidebar content"', "form", "div",
+])
+def test_main_text_inside_marked_containers(wrapper):
+    first, second = ("The valley, which few people know, lies between two ranges of hills. " * n for n in (3, 4))
+    page = f"<body><{wrapper}><p>{first}</p><p class=ad>Buy now<p>{second}</p></{wrapper.split()[0]}><div class='site-footer'><p>Imprint, terms</p></div>"
+    assert html_text.main_text(page) == f"{first.strip()} {second.strip()}"
+
+
+def test_skipped_list_items_end_at_the_next():
+    prose = "A long item, with commas, that reads like prose and belongs to the text."
+    assert html_text.main_text(f"<ul><li class=promo><p>Buy<li>{prose}<li class=promo>Buy</ul><p>{prose}</p>") == f"{prose} {prose}"
+
+
 def test_empty_tables(docs):
     none = docs.where("false")
     for job in (
