@@ -3,11 +3,14 @@
 The letters are words. Of every run of five words, the four inner pairs are
 hashed, and the run is an anchor if its smallest pair is the first or the last.
 That depends on nothing outside the run, so a passage has the same anchors
-wherever it stands, and an edit changes only those that it touches.
+wherever it stands, and an edit changes only those that it touches. A fingerprint
+is all anchors in text order, and two are alike as far as they match in order.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,8 +19,7 @@ from hearth.llm.storage import stored
 _WORD = r"[^\x20\x09-\x0D]+"
 RUN = 5
 INNER = 2
-#: Anchor hashes in a fingerprint: the smallest, a fair sample of all.
-KEPT = 64
+_LOW = 0xFFFFFFFF
 
 
 def _places(count: Column) -> Column:
@@ -56,15 +58,61 @@ def with_anchors(docs: DataFrame, text: str, anchors: str) -> DataFrame:
 
 
 def sketch(anchors: str) -> Column:
-    """The smallest anchor hashes, in order, whatever their places; 32 bits of each."""
-    hashes = F.transform(anchors, lambda a: F.shiftrightunsigned(a["hash"], 33).cast("int"))
-    return F.slice(F.array_sort(F.array_distinct(hashes)), 1, KEPT)
+    """The hashes of all anchors in the order of their places; 31 bits of each."""
+    return F.transform(anchors, lambda a: F.shiftrightunsigned(a["hash"], 33).cast("int"))
+
+
+def _let(value: Column, then: Callable[[Column], Column]) -> Column:
+    """``then`` of a value that is computed once."""
+    return F.get(F.transform(F.array(value), lambda v: then(v)), F.lit(0))
+
+
+def _places_in_other(a: str, b: str) -> Column:
+    """For each hash that both have, in the order of ``a``, its rank among them in ``b``."""
+
+    def ranked(x: str, y: str) -> Column:
+        both = F.array_intersect(x, y)
+        return F.sort_array(F.transform(both, lambda h, i: F.shiftleft(h.cast("long"), 32).bitwiseOR(i.cast("long"))))
+
+    def low(x: Column) -> Column:
+        return x.bitwiseAND(F.lit(_LOW))
+
+    pairs = F.zip_with(ranked(a, b), ranked(b, a), lambda x, y: F.shiftleft(low(x), 32).bitwiseOR(low(y)))
+    return F.transform(F.sort_array(pairs), low)
+
+
+def _longest_in_order(places: Column) -> Column:
+    """How many of the distinct places 0 to n - 1 can stay so that the rest rise.
+
+    Stretches of neighbours stay or go together, so few are left to choose from.
+    """
+
+    def stretches(all_places: Column) -> Column:
+        starts = F.filter(
+            F.transform(all_places, lambda p, i: F.struct(p.alias("place"), i.alias("at"))),
+            lambda s: (s["at"] == 0) | (F.get(all_places, s["at"] - 1) + 1 != s["place"]),
+        )
+        return _let(starts, lambda found: F.transform(found, lambda s, i: F.struct(
+            s["place"].alias("place"), (F.coalesce(F.get(found, i + 1)["at"], F.size(all_places)) - s["at"]).cast("long").alias("n")
+        )))
+
+    def add(chains: Column, stretch: Column) -> Column:
+        """Chains by their last stretch; those that end later and hold no more are dropped."""
+        before = F.filter(chains, lambda c: c["place"] < stretch["place"])
+        longest = F.coalesce(F.array_max(F.transform(before, lambda c: c["n"])), F.lit(0).cast("long")) + stretch["n"]
+        return _let(longest, lambda n: F.concat(
+            F.filter(chains, lambda c: (c["place"] < stretch["place"]) | (c["n"] > n)),
+            F.array(F.struct(stretch["place"].alias("place"), n.alias("n"))),
+        ))
+
+    none = F.array().cast("array<struct<place:bigint,n:bigint>>")
+    chains = F.aggregate(_let(places, stretches), none, add)
+    return F.coalesce(F.array_max(F.transform(chains, lambda c: c["n"])), F.lit(0).cast("long"))
 
 
 def likeness(a: str, b: str) -> Column:
-    """Estimated share of anchors that two sketches have in common, 0 to 1."""
-    lowest = F.slice(F.array_sort(F.array_union(a, b)), 1, KEPT)
-    return F.size(F.array_intersect(F.array_intersect(a, b), lowest)) / F.size(lowest)
+    """Share of the distinct anchors of two sketches that match in order, 0 to 1; a repeated one counts where it is first."""
+    return _longest_in_order(_places_in_other(a, b)) / F.size(F.array_union(a, b))
 
 
 def as_text(hashes: str) -> Column:
@@ -90,14 +138,16 @@ def _next_documents(docs: DataFrame) -> DataFrame:
 def half_replaced(docs: DataFrame) -> DataFrame:
     """Adds ``edited``, the text with its last half replaced by the start of the next document.
 
-    Also adds ``n_chars`` and ``next_id``. Next is by descending id, the last
-    being followed by the first.
+    Also adds ``n_chars`` and ``next``, the next document's sketch. Next is by
+    descending id, the last being followed by the first.
     """
     links = stored(_next_documents(docs), "next_documents")
     wanted = links.select(F.col("next_id").alias("doc_id"), F.col("doc_id").alias("to"), F.floor(F.col("n_chars") / 2).cast("int").alias("need"))
-    sent = docs.join(wanted, "doc_id").select(F.col("to").alias("doc_id"), F.col("text").substr(F.lit(1), F.col("need")).alias("head"))
+    sent = with_anchors(docs.join(wanted, "doc_id"), "text", "anchors").select(
+        F.col("to").alias("doc_id"), F.col("text").substr(F.lit(1), F.col("need")).alias("head"), sketch("anchors").alias("next")
+    )
     kept = F.col("text").substr(F.lit(1), (F.col("n_chars") - F.floor(F.col("n_chars") / 2)).cast("int"))
-    return docs.join(sent, "doc_id").join(links, "doc_id").withColumn("edited", F.concat(kept, "head")).drop("head")
+    return docs.join(sent, "doc_id").join(links.drop("next_id"), "doc_id").withColumn("edited", F.concat(kept, "head")).drop("head")
 
 
 def fingerprints(docs: DataFrame) -> DataFrame:
@@ -108,15 +158,11 @@ def fingerprints(docs: DataFrame) -> DataFrame:
     """
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     marked = with_anchors(with_anchors(half_replaced(texts), "text", "anchors"), "edited", "edited_anchors")
-    sketched = stored(
-        marked.select(
-            "doc_id", "next_id", F.col("n_chars").cast("long").alias("n_chars"), F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"),
-            sketch("anchors").alias("own"), sketch("edited_anchors").alias("changed"),
-        ),
-        "fingerprints",
+    sketched = marked.select(
+        "doc_id", F.col("n_chars").cast("long").alias("n_chars"), F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"),
+        sketch("anchors").alias("own"), sketch("edited_anchors").alias("changed"), "next",
     )
-    following = sketched.select(F.col("doc_id").alias("next_id"), F.col("own").alias("next"))
-    return sketched.join(following, "next_id").select(
+    return sketched.select(
         "doc_id", "n_chars", "edited_sha256", as_text("own").alias("fingerprint"), as_text("changed").alias("edited_fingerprint"),
         likeness("own", "changed").alias("near_edited"), likeness("own", "next").alias("near_next"),
     )

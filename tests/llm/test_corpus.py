@@ -226,6 +226,30 @@ def test_fingerprints(docs, rows):
     assert all(len(p) == 1 for p in prints.values())
 
 
+def test_fingerprints_cover_long_texts(spark):
+    draw = random.Random(8)
+    words = ["".join(draw.choices("abcdefgh", k=6)) for _ in range(6_000)]
+    edited = [*words[:3_000], "changed", *words[3_001:]]
+    moved = words[4_000:] + words[:4_000]
+    table = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate([moved, edited, words])], "doc_id long, text string")
+    found = by_id(syncmers.fingerprints(table))
+    assert found[2]["fingerprint"] != found[1]["fingerprint"]
+    assert 0.99 < found[2]["near_next"] < 1
+    assert found[0]["near_next"] == pytest.approx(2 / 3, abs=0.03)
+
+
+def test_likeness_counts_matches_in_order(spark):
+    draw = random.Random(9)
+    pairs = [([1, 2, 3, 4], [3, 4, 1, 2]), ([1, 2], [3]), *((draw.sample(range(-20, 20), 25), draw.sample(range(-20, 20), 25)) for _ in range(30))]
+    found = spark.createDataFrame(pairs, "a array<int>, b array<int>").select("a", "b", syncmers.likeness("a", "b").alias("near")).collect()
+    for a, b, near in found:
+        common = [[0] * (len(b) + 1) for _ in range(len(a) + 1)]
+        for i, x in enumerate(a):
+            for j, y in enumerate(b):
+                common[i + 1][j + 1] = common[i][j] + 1 if x == y else max(common[i][j + 1], common[i + 1][j])
+        assert near == pytest.approx(common[-1][-1] / len({*a, *b}))
+
+
 PAGE = """<html><head><title>T</title><style>p{}</style></head><body><header>Top</header><nav><a href=x>Menu</a></nav>
 <div class="cookie-notice">We use cookies, really.</div><div id="wrap"><div class="post"><h1>Head &amp; line</h1>
 <p>First,  <b>bold</b>\n text<p>Second one, which is long enough, with commas, to count as prose.</p><script>var a = "</p>";</script></div>
