@@ -25,6 +25,8 @@ _EDGE = 1  # stands before and after each word
 _BITS = np.uint64(16)
 _NO_LETTERS = np.uint64(sum(_EDGE << (16 * i) for i in range(ORDER - 1)))
 UNKNOWN = "und"
+#: Texts that a language needs to spare some of them, and that must be kept aside for a limit of its own.
+ENOUGH = 10
 
 
 @functools.cache
@@ -187,7 +189,8 @@ def train(labelled: DataFrame, sample: int = 4000, slack: float = 1.5) -> Langua
 
     A fifth of them is kept aside to learn how many bits a letter of each
     language takes: texts that take ``slack`` times what 99% of those take are
-    rejected later. Rows without text or label are not used.
+    rejected later. A language with few texts to keep aside takes the highest
+    limit of all. Rows without text or label are not used.
     """
     rows = labelled.where("text is not null and lang is not null")
     sizes = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
@@ -196,17 +199,20 @@ def train(labelled: DataFrame, sample: int = 4000, slack: float = 1.5) -> Langua
     place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / float(1 << 30)
     share = F.element_at(F.create_map(*[F.lit(x) for k, n in sizes.items() for x in (k, min(1.0, sample / n))]), F.col("lang"))
     chosen = rows.where(place < share)
-    aside: Column = F.pmod(F.xxhash64(F.lit("aside"), "doc_id"), F.lit(5)) == 0
-    grams = chosen.where(~aside | (share >= 1)).select("lang", F.col("text").cast("binary").alias("text"))
+    spares = F.col("lang").isin([k for k, n in sizes.items() if n >= ENOUGH])
+    aside: Column = spares & (F.pmod(F.xxhash64(F.lit("aside"), "doc_id"), F.lit(5)) == 0)
+    grams = chosen.where(~aside).select("lang", F.col("text").cast("binary").alias("text"))
     counts = grams.mapInArrow(_count, "lang string, key long, n long").groupBy("lang", "key").agg(F.sum("n").alias("n")).toArrow().to_pandas()
     tables = {}
     for language, t in counts.groupby("lang"):
         keys, order = t["key"].to_numpy().view(np.uint64), np.argsort(t["key"].to_numpy().view(np.uint64))
         tables[language] = keys[order], t["n"].to_numpy()[order].astype(float)
     model = kneser_ney(tables)
-    rates = _scored(chosen.where(aside), model).where("bits_per_letter > 0").groupBy("lang_pred").agg(F.percentile_approx("bits_per_letter", 0.99).alias("most"))
-    usual = {r["lang_pred"]: r["most"] for r in rates.collect()}
-    most = max(usual.values(), default=16.0)
+    rates = _scored(chosen.where(aside), model).where("bits_per_letter > 0").groupBy("lang_pred").agg(
+        F.percentile_approx("bits_per_letter", 0.99).alias("most"), F.count("*").alias("n")
+    ).collect()
+    most = max((r["most"] for r in rates), default=16.0)
+    usual = {r["lang_pred"]: r["most"] for r in rates if r["n"] >= ENOUGH}
     model.limits = np.array([slack * usual.get(x, most) for x in model.languages])
     return model
 

@@ -199,6 +199,15 @@ def test_languages(docs, rows):
         assert 0 <= found[doc_id]["score"] <= 1
 
 
+def test_limits_come_from_texts_not_learned_from(spark):
+    draw = random.Random(4)
+    # texts made up for the test, of so many letters that each has groups of its own
+    texts = [" ".join("".join(chr(draw.randint(0x4E00, 0x8E00)) for _ in range(3)) for _ in range(40)) for _ in range(120)]
+    table = spark.createDataFrame([(i, text, "zh") for i, text in enumerate(texts)], "doc_id long, text string, lang string")
+    model = language_id.train(table.where("doc_id < 100"))
+    assert language_id.identify(table.where("doc_id >= 100"), model).where("rejected").count() == 0
+
+
 def test_class_model_beats_single_words(docs, rows):
     model, counts = class_model.train(docs.where("doc_id % 2 = 0"))
     found = by_id(class_model.score(docs, model, counts))
