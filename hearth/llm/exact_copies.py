@@ -1,9 +1,10 @@
-"""Finds texts that are exact copies, moving only rows that may have a copy.
+"""Finds texts that are exact copies, moving only texts that may have a copy.
 
-The first pass puts every text's hash into a blocked Bloom filter and keeps the
-filter bits of hashes that were put in more than once. The second pass looks
-each row up: rows without those bits have no copy and stay where they are; only
-the others meet by text. The filter has a fixed size; when a corpus outgrows
+The first pass groups one small key per distinct hash and task, its place in a
+blocked Bloom filter, and builds the filter from keys seen more than once. These
+keys are shuffled for all rows, texts are not. The second pass looks each row up:
+rows without those bits have no copy and stay where they are; only the others
+meet by text. The filter has a fixed size; when a corpus outgrows
 it, more rows are moved and the result stays exact.
 """
 
