@@ -36,13 +36,17 @@ class PartFeatures:
     frame: DataFrame  # hh_id, src_file, x (array<double>), features (vector)
 
 
+#: Rows up to which a table is a small extract, which may lack the usual parts.
+SMALL_TABLE = 100_000
+
+
 def choose_part(households: DataFrame, part: int, or_lowest: bool) -> int:
-    """The requested part; if it holds no rows, the lowest one that does, where that is allowed."""
+    """The requested part; if it holds no rows, the lowest one that does, where that is allowed and the table is small."""
     numbers = households.select(part_number(F.col("src_file")).alias("p"))
-    found = numbers.agg(F.max(F.col("p") == part).alias("present"), F.min("p").alias("lowest")).first()
+    found = numbers.agg(F.max(F.col("p") == part).alias("present"), F.min("p").alias("lowest"), F.count("*").alias("rows")).first()
     if found["present"]:
         return part
-    if not or_lowest or found["lowest"] is None:
+    if not or_lowest or found["lowest"] is None or found["rows"] > SMALL_TABLE:
         raise ValueError(f"export part {part} holds no rows")
     return int(found["lowest"])
 

@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from hearth.operators import clustering as km
+from hearth.operators import households
 from hearth.plans import clustering, decomposition, models, profiling
 
 
@@ -87,3 +88,11 @@ def test_forest_beats_the_commonest_class(spark, sf001):
     for r in out:
         by_label[r["label"]] = by_label.get(r["label"], 0) + r["n"]
     assert sum(r["n"] for r in out if r["label"] == r["prediction"]) >= max(by_label.values())
+
+
+def test_another_part_is_used_on_small_tables_only(spark, monkeypatch):
+    table = spark.createDataFrame([("part-00007-a.csv",), ("part-00009-a.csv",)], "src_file string")
+    assert households.choose_part(table, 490, or_lowest=True) == 7
+    monkeypatch.setattr(households, "SMALL_TABLE", 1)
+    with pytest.raises(ValueError, match="490"):
+        households.choose_part(table, 490, or_lowest=True)
