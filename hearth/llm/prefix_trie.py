@@ -17,7 +17,7 @@ import hashlib
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearth.llm.storage import stored
@@ -152,13 +152,18 @@ def _block_nodes(table: pa.Table) -> pa.Table:
 
 def _keyed(conversations: DataFrame) -> DataFrame:
     """``conv_id, path, sizes``: a digest and the text's bytes for each turn."""
-    role, text = (lambda t: F.coalesce(t[name].cast("string"), F.lit("")) for name in ("role", "text"))
+    def filled(turn: Column, name: str) -> Column:
+        return F.coalesce(turn[name].cast("string"), F.lit(""))
+
+    def digest(turn: Column) -> Column:
+        role = filled(turn, "role")
+        return F.md5(F.concat_ws(":", F.octet_length(role), role, filled(turn, "text")).cast("binary"))
+
     turns = F.coalesce("turns", F.array().cast(conversations.schema["turns"].dataType))
-    digest = F.transform(turns, lambda t: F.md5(F.concat_ws(":", F.octet_length(role(t)), role(t), text(t)).cast("binary")))
     return (
         conversations.where("conv_id is not null")
-        .select(F.col("conv_id").cast("long").alias("conv_id"), F.unhex(F.array_join(digest, "")).alias("path"),
-                F.transform(turns, lambda t: F.octet_length(text(t)).cast("long")).alias("sizes"))
+        .select(F.col("conv_id").cast("long").alias("conv_id"), F.unhex(F.array_join(F.transform(turns, digest), "")).alias("path"),
+                F.transform(turns, lambda t: F.octet_length(filled(t, "text")).cast("long")).alias("sizes"))
         .groupBy("conv_id").agg(F.min(F.struct("path", "sizes")).alias("turns"))
         .select("conv_id", "turns.path", "turns.sizes")
     )

@@ -14,6 +14,7 @@ from hearth.llm import (
     language_id,
     mixing,
     near_copies,
+    ngram_join,
     packing,
     substring_dedup,
     syncmers,
@@ -66,6 +67,11 @@ def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_copies.near_copies(_table(spark, data_dir, "documents"), words=3, percent=85)
 
 
+def similar_document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's component of links, by four-word n-grams at 85%."""
+    return ngram_join.join_similar(_table(spark, data_dir, "documents"), words=4, percent=85)
+
+
 def _crc32(column: str) -> Column:
     return F.crc32(F.col(column).cast("string").cast("binary"))
 
