@@ -25,6 +25,8 @@ DECIMAL_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)$"
 
 # Export part files are named part-NNNNN-...; NNNNN is the part number.
 PART_NUMBER_PATTERN = r"^part-([0-9]{5})"
+# The same number in a path, where a delivery may also be a folder of that name.
+FILE_PART_PATTERN = r"/(?:[^/=]*=)?part-([0-9]{5})-"
 
 
 def qcol(name: str) -> Column:

@@ -10,14 +10,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 from pyspark.sql.window import Window
 
-from hearth.functions.columns import in_parts, part_number
+from hearth.functions.columns import in_parts, part_number, qcol, sql_name, sql_str
+from hearth.operators.profiling import column_slots
 
 HOUSEHOLDS = "consumer_hh"
 DICTIONARY = "verticals"
 EXPORT_LISTING = "export_files"
 
+# Decimal numbers in CSV cells, with an exponent where they were written so.
+CSV_NUMBER_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+
 # The part files the segment reports and supervised jobs load by default.
 DEFAULT_REPORT_PARTS = (10, 100, 130, 190, 350, 380)
 # The single part the segmentation jobs load by default.
@@ -60,17 +65,13 @@ def normalise_dictionary(dictionary: DataFrame) -> DataFrame:
 def read_dictionary_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read a headerless dictionary CSV (code, theme, detail) keeping line order.
 
-    Line numbers come from the file's own order: a single-file dictionary is
-    read by one task, so ``monotonically_increasing_id`` follows the lines.
+    A record's place is its file and its order within the file's tasks, so line
+    numbers also hold when the file is split. Quoted cells must not hold line breaks.
     """
-    raw = (
-        spark.read.option("header", False)
-        .option("multiLine", True)
-        .schema("column_name string, vertical string, detail string")
-        .csv(path)
-    )
-    w = Window.orderBy(F.monotonically_increasing_id())
-    return normalise_dictionary(raw.withColumn("line_no", F.row_number().over(w)))
+    raw = spark.read.option("header", False).option("escape", '"').schema("column_name string, vertical string, detail string").csv(path)
+    place = [F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("row")]
+    lines = Window.orderBy("file", "block", "row")  # a dictionary has one line for each column
+    return normalise_dictionary(raw.select("*", *place).withColumn("line_no", F.row_number().over(lines)))
 
 
 def with_part_number(df: DataFrame, file_col: str = "src_file") -> DataFrame:
@@ -141,17 +142,29 @@ def write_csv_extract(df: DataFrame, path: str) -> str:
     return path
 
 
-def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
-    """Read a CSV extract with a header row and inferred column types.
+def csv_column_types(rows: DataFrame) -> dict[str, str]:
+    """The narrowest type that fits all filled cells of each text column, from one pass over the table.
 
-    Empty cells and empty quoted text both read as null.
+    ``int`` and ``bigint`` for whole numbers of 32 and 64 bits, ``double`` for
+    other decimal numbers, else ``string``, also for a column without any cell.
     """
-    return (
-        spark.read.option("header", True)
-        .option("inferSchema", True)
-        .option("escape", '"')
-        .option("multiLine", True)
-        .option("emptyValue", None)
-        .option("nullValue", "")
-        .csv(path)
-    )
+    kinds = ("string", "int", "bigint", "double", "string")
+
+    def kind(field: StructField) -> str:
+        cell = sql_name(field.name)
+        whole = f"CASE WHEN try_cast({cell} AS INT) IS NOT NULL THEN 1 WHEN try_cast({cell} AS BIGINT) IS NOT NULL THEN 2 ELSE 3 END"
+        return f"CASE WHEN {cell} RLIKE '^[+-]?[0-9]+$' THEN {whole} WHEN {cell} RLIKE {sql_str(CSV_NUMBER_PATTERN)} THEN 3 WHEN {cell} <> '' THEN 4 ELSE 0 END"
+
+    found = column_slots(rows, rows.schema.fields, {"kind": kind}).groupBy("pos").agg(F.max("kind").alias("kind")).collect()
+    widest = {r["pos"]: r["kind"] for r in found}
+    return {name: kinds[widest.get(i, 0)] for i, name in enumerate(rows.columns)}
+
+
+def read_csv_inferred(spark: SparkSession, path: str, line_breaks: bool = False) -> DataFrame:
+    """Read a CSV extract with a header row; column types come from all cells.
+
+    Empty cells and empty quoted text both read as null. A large file is read by
+    many tasks, unless ``line_breaks`` says that quoted cells may hold some.
+    """
+    rows = spark.read.option("header", True).option("escape", '"').option("multiLine", line_breaks).option("nullValue", "").csv(path)
+    return rows.select(*[F.nullif(qcol(name), F.lit("")).cast(kind).alias(name) for name, kind in csv_column_types(rows).items()])
