@@ -9,9 +9,9 @@
 3. Each remaining pair is verified once, on full sets.
 
 Each list of documents that share a prefix n-gram is first joined with one of its
-documents. In a family of near copies that already connects nearly all. Only
-documents that are still unconnected are then compared with each other, so that
-pairs stay few and yet no link is lost.
+documents. In a family of near copies that already connects most. Candidates among
+documents that are still unconnected form families, which are verified in blocks.
+So no task writes more than a row for each document it reads, and no link is lost.
 """
 
 from __future__ import annotations
@@ -177,49 +177,98 @@ def _overlap_allows(n_a, n_b, at_a, at_b, percent: int, least=np.minimum, most=n
     return fits & ((100 + percent) * common >= percent * (n_a + n_b))
 
 
-def _unconnected(percent: int):
-    """Candidate pairs of a list's documents that lie in different components."""
+def _groups(table: pa.Table) -> tuple[pa.Table, np.ndarray, Iterator[tuple[int, int]]]:
+    """A task's rows by group and id, the ids, and where each group starts and ends."""
+    table = table.sort_by([("group", "ascending"), ("doc_id", "ascending")]).combine_chunks()
+    of = table["group"].to_numpy()
+    cuts = [0, *(np.flatnonzero(np.diff(of)) + 1).tolist(), len(of)]
+    return table, table["doc_id"].to_numpy(), zip(cuts, cuts[1:], strict=False)
+
+
+def _lowest_reachable(names: np.ndarray, x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """The smallest name that each place is joined with by pairs ``x, y``, over any number of steps."""
+    while True:
+        before, low = names, np.minimum(names[x], names[y])
+        names = names.copy()
+        np.minimum.at(names, x, low)
+        np.minimum.at(names, y, low)
+        if (names == before).all():
+            return names
+
+
+def _candidates(percent: int):
+    """Joins each list's documents of different components that may be linked, each to the lowest it can reach."""
 
     def run(table: pa.Table) -> pa.Table:
-        table = table.sort_by([("token", "ascending"), ("doc_id", "ascending")]).combine_chunks()
-        ids, tokens, size, at, label = (table[c].to_numpy() for c in ("doc_id", "token", "n_shingles", "at", "component"))
+        table, ids, lists = _groups(table)
+        size, at, label = (table[c].to_numpy() for c in ("n_shingles", "at", "component"))
         bits, starts = _words_of(table["bits"].combine_chunks())
-        cuts = np.concatenate([[0], np.flatnonzero(np.diff(tokens)) + 1, [len(ids)]]).tolist()
-        found = []
-        for low, high in zip(cuts, cuts[1:], strict=False):
+        found = ids.copy()
+        for low, high in lists:
             if (label[low:high] == label[low]).all():
                 continue
-            step = max(1, _PAIRS_AT_ONCE // (high - low))
+            pairs, step = [], max(1, _PAIRS_AT_ONCE // (high - low))
             for i in range(low, high, step):
                 x, y = (v.ravel() + o for v, o in zip(np.indices((min(step, high - i), high - low)), (i, low), strict=True))
                 use = (x < y) & (label[x] != label[y]) & _overlap_allows(size[x], size[y], at[x], at[y], percent)
                 x, y = x[use], y[use]
                 use = _may_link(size[x], size[y], bits, starts, x, y, percent)
-                found.append(np.stack([ids[x[use]], ids[y[use]]]))
-        a, b = np.unique(np.concatenate(found, axis=1), axis=1) if found else np.zeros((2, 0), np.int64)
-        return pa.table({"a": a, "b": b})
+                pairs.append((x[use] - low, y[use] - low))
+            found[low:high] = _lowest_reachable(ids[low:high], *(np.concatenate(p) for p in zip(*pairs, strict=True)))
+        joined = found != ids
+        return pa.table({"a": ids[joined], "b": found[joined]})
+
+    return run
+
+
+def _links(percent: int):
+    """Verifies each family's documents of different components on full sets; links that connect them."""
+
+    def family(ids: np.ndarray, label: np.ndarray, sets: pa.ListArray) -> Iterator[tuple[int, int]]:
+        size, (kinds, column) = sets.value_lengths().to_numpy(), np.unique(sets.flatten().to_numpy(), return_inverse=True)
+        bounds, has = np.concatenate([[0], np.cumsum(size)]), np.zeros(len(kinds), bool)
+        for i in range(len(ids)):
+            own = column[bounds[i] : bounds[i + 1]]
+            has[own] = True
+            common = np.add.reduceat(has[column], bounds[:-1], dtype=np.int64)
+            has[own] = False
+            near = np.flatnonzero(((100 + percent) * common >= percent * (size + size[i])) & (label != label[i]))
+            for other in near[np.unique(label[near], return_index=True)[1]]:
+                yield ids[i], ids[other]
+            label[np.isin(label, label[near])] = label[i]
+            if (label == label[0]).all():
+                return
+
+    def run(table: pa.Table) -> pa.Table:
+        table, ids, families = _groups(table)
+        label, sets = table["component"].to_numpy().copy(), table["shingles"].combine_chunks()
+        found = [pair for low, high in families for pair in family(ids[low:high], label[low:high], sets.slice(low, high - low))]
+        return pa.table({"a": pa.array([a for a, _ in found], pa.int64()), "b": pa.array([b for _, b in found], pa.int64())})
 
     return run
 
 
-def _in_tasks(lists: DataFrame) -> DataFrame:
-    """Deals lists out to tasks: many small ones together, and large ones so that every two blocks of documents meet."""
-    rows = lists.count()
-    sizes = lists.groupBy("token").agg(F.ceil(F.count("*") / F.lit(BLOCK)).alias("blocks"))
-    small = F.pmod(F.xxhash64("token"), F.lit(max(256, rows // BLOCK)))
+def _in_tasks(groups: DataFrame) -> DataFrame:
+    """Deals groups out to tasks: many small ones together, and large ones so that every two blocks of documents meet."""
+    rows = groups.count()
+    sizes = groups.groupBy("group").agg(F.ceil(F.count("*") / F.lit(BLOCK)).alias("blocks"))
+    small = F.pmod(F.xxhash64("group"), F.lit(max(256, rows // BLOCK)))
     return (
-        lists.join(sizes, "token").withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("blocks")))
+        groups.join(sizes, "group").withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("blocks")))
         .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
         .where("blocks = 1 or block <> other")
-        .withColumn("task", F.when(F.col("blocks") == 1, small).otherwise(F.xxhash64("token", F.least("block", "other"), F.greatest("block", "other"))))
+        .withColumn("task", F.when(F.col("blocks") == 1, small).otherwise(F.xxhash64("group", F.least("block", "other"), F.greatest("block", "other"))))
         .drop("blocks", "block", "other")
     )
 
 
+def _full_sets(texts: DataFrame, ids: DataFrame, words: int) -> DataFrame:
+    return stored(texts.join(ids, "doc_id", "left_semi").mapInArrow(_sets(words), "doc_id long, shingles array<long>"), "shingle_sets")
+
+
 def _verified(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
     """The pairs ``a, b`` whose full sets are similar enough."""
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = stored(texts.join(ids, "doc_id", "left_semi").mapInArrow(_sets(words), "doc_id long, shingles array<long>"), "shingle_sets")
+    sets = _full_sets(texts, pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), words)
     both = pairs.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
     common, total = F.size(F.array_intersect("set_a", "set_b")), F.size("set_a") + F.size("set_b")
     return both.where((100 + percent) * common >= percent * total).select("a", "b")
@@ -263,14 +312,16 @@ def join_similar(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFram
     hubs = hubs.join(bits.toDF("a", "n_a", "bits_a"), "a").join(bits.toDF("b", "n_b", "bits_b"), "b")
     links = stored(_verified(stored(hubs.mapInArrow(_likely(percent), "a long, b long"), "hub_pairs"), texts, words, percent), "hub_links")
 
-    known = components(links).withColumnRenamed("node", "doc_id")
+    known = stored(components(links).withColumnRenamed("node", "doc_id"), "hub_components")
     labelled = lists.drop("hub").join(known, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
     undecided = labelled.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
-    rest = _in_tasks(stored(labelled.join(undecided.select("token"), "token"), "undecided_lists")).join(bits.drop("n_shingles"), "doc_id")
-    others = stored(rest.groupBy("task").applyInArrow(_unconnected(percent), "a long, b long").distinct(), "other_pairs")
-    links = links.union(_verified(others, texts, words, percent))
+    undecided = stored(labelled.join(undecided.select("token"), "token").withColumnRenamed("token", "group"), "undecided_lists")
+    candidates = _in_tasks(undecided).join(bits.drop("n_shingles"), "doc_id").groupBy("task").applyInArrow(_candidates(percent), "a long, b long")
+    families = components(candidates).toDF("doc_id", "group").join(known, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
+    families = stored(families, "candidate_families")
+    rest = _in_tasks(families).join(_full_sets(texts, families, words), "doc_id").groupBy("task").applyInArrow(_links(percent), "a long, b long")
 
-    groups = components(links).withColumnRenamed("node", "first")
+    groups = components(links.union(rest)).withColumnRenamed("node", "first")
     named = firsts.join(groups, "first", "left").select(*same, F.coalesce("component", "first").alias("component_id"))
     return signed.join(stored(named, "set_components"), same, "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
