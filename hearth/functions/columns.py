@@ -134,7 +134,3 @@ def seeded_uniform(seed: int, *keys: Column) -> Column:
     parts = [F.lit(str(int(seed)))] + [F.coalesce(k.cast("string"), F.lit("\\N")) for k in keys]
     digest = F.md5(F.concat_ws(":", *parts))
     return F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint") / F.lit(4294967296.0)
-
-
-def sql_double_array(values) -> str:
-    return "array(" + ", ".join(repr(float(v)) + "D" for v in values) + ")"

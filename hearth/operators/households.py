@@ -8,8 +8,11 @@ one feature vector per record.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Iterable
+from dataclasses import dataclass, replace
 
+import numpy as np
+from pyspark.ml import Transformer
 from pyspark.ml.feature import PCA, ElementwiseProduct, SQLTransformer, VectorAssembler
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.linalg import Vectors
@@ -34,28 +37,27 @@ class PartFeatures:
     columns: list[str]
     values: list[str]  # SQL of each numeric column, nulls imputed
     frame: DataFrame  # hh_id, src_file, x (array<double>), features (vector)
-
-
-#: Rows up to which a table is a small extract, which may lack the usual parts.
-SMALL_TABLE = 100_000
+    vector: str = "features"  # the column to reduce
 
 
 def choose_part(households: DataFrame, part: int, or_lowest: bool) -> int:
-    """The requested part; if it holds no rows, the lowest one that does, where that is allowed and the table is small."""
+    """The requested part; if it holds no rows, the lowest one that does, where that is allowed."""
     numbers = households.select(part_number(F.col("src_file")).alias("p"))
-    found = numbers.agg(F.max(F.col("p") == part).alias("present"), F.min("p").alias("lowest"), F.count("*").alias("rows")).first()
+    found = numbers.agg(F.max(F.col("p") == part).alias("present"), F.min("p").alias("lowest")).first()
     if found["present"]:
         return part
-    if not or_lowest or found["lowest"] is None or found["rows"] > SMALL_TABLE:
+    if not or_lowest or found["lowest"] is None:
         raise ValueError(f"export part {part} holds no rows")
     return int(found["lowest"])
 
 
-def prepare_part_features(spark: SparkSession, data_dir: str, part: int = DEFAULT_SEGMENT_PART, or_lowest: bool = False) -> PartFeatures:
+def prepare_part_features(spark: SparkSession, data_dir: str, part: int = DEFAULT_SEGMENT_PART, or_lowest: bool = False,
+                          categorical: Iterable[str] = ()) -> PartFeatures:
+    """One part's numeric columns as features; ``categorical`` names columns that are codes, whatever their mean."""
     hh = read_households(spark, data_dir)
     chosen = choose_part(hh, part, or_lowest)
     rows = hh.filter(in_parts(F.col("src_file"), [chosen]))
-    roles = infer_column_roles(rows, exclude=IGNORED_COLUMNS).collect()
+    roles = infer_column_roles(rows, exclude=(*IGNORED_COLUMNS, *categorical)).collect()
     numeric = sorted((r for r in roles if r["role"] == "numeric"), key=lambda r: r["position"])
     types = {f.name: f.dataType for f in rows.schema.fields}
     cols = [r["column_name"] for r in numeric]
@@ -67,10 +69,22 @@ def prepare_part_features(spark: SparkSession, data_dir: str, part: int = DEFAUL
     return PartFeatures(chosen, cols, filled, frame)
 
 
+def standardise(prepared: PartFeatures) -> tuple[Transformer, PartFeatures]:
+    """Divide each numeric column by its sample deviation, so that large amounts don't outweigh scores.
+
+    A column whose deviation is mere rounding of its mean becomes 0.
+    """
+    stats = prepared.frame.select(Summarizer.metrics("std", "mean").summary(F.col("features")).alias("s")).first()["s"]
+    sizes = zip(stats["std"].toArray(), np.abs(stats["mean"].toArray()))
+    scale = Vectors.dense([1.0 / std if std > CONSTANT_SHARE * mean else 0.0 for std, mean in sizes])
+    model = ElementwiseProduct(scalingVec=scale, inputCol="features", outputCol="standard")
+    return model, replace(prepared, frame=model.transform(prepared.frame), vector="standard")
+
+
 def reduce(prepared: PartFeatures, k: int = HOUSEHOLD_COMPONENTS):
     """Fit PCA on the covariance of the features; project without centring."""
     k = min(k, len(prepared.columns))
-    model = PCA(k=k, inputCol="features", outputCol="pca").fit(prepared.frame)
+    model = PCA(k=k, inputCol=prepared.vector, outputCol="pca").fit(prepared.frame)
     return model, model.transform(prepared.frame)
 
 

@@ -83,8 +83,8 @@ def wide_to_long(df: DataFrame, rows: list[tuple[str, list[str]]], out_cols: lis
     return agg.selectExpr(f"stack({len(rows)}, {args}) AS ({cols})")
 
 
-def column_slots(df: DataFrame, fields: list[StructField], slots: dict[str, callable]) -> DataFrame:
-    """Unpivot every row into one row per column: (pos, slot1, slot2, ...).
+def column_slots(df: DataFrame, fields: list[StructField], slots: dict[str, callable], keys: tuple[str, ...] = ()) -> DataFrame:
+    """Unpivot every row into one row per column: (keys, pos, slot1, slot2, ...).
 
     ``slots`` maps a slot name to a function (field) -> SQL text of that slot's
     value for the field (each slot must have one type across fields). The
@@ -96,10 +96,10 @@ def column_slots(df: DataFrame, fields: list[StructField], slots: dict[str, call
     for i, f in enumerate(fields):
         args.append(", ".join([str(i)] + [fn(f) for fn in slots.values()]))
     cols = ", ".join(["pos"] + list(slots))
-    return df.selectExpr(f"stack({len(fields)}, {', '.join(args)}) AS ({cols})")
+    return df.selectExpr(*map(sql_name, keys), f"stack({len(fields)}, {', '.join(args)}) AS ({cols})")
 
 
-def _name_of_pos(fields: list[StructField]) -> str:
+def name_of_pos(fields: list[StructField]) -> str:
     return "element_at(array(" + ", ".join(sql_str(f.name) for f in fields) + "), pos + 1)"
 
 
@@ -146,7 +146,7 @@ def null_counts(df: DataFrame, columns: Iterable[str] | None = None) -> DataFram
         column_slots(df, fields, {"m": _missing_slot})
         .groupBy("pos")
         .agg(F.count_if("m").cast("bigint").alias("null_count"))
-        .selectExpr(f"{_name_of_pos(fields)} AS column_name", "null_count")
+        .selectExpr(f"{name_of_pos(fields)} AS column_name", "null_count")
     )
 
 
@@ -175,7 +175,7 @@ def describe_columns(df: DataFrame, columns: Iterable[str] | None = None) -> Dat
         F.min("t").alias("tmin"), F.max("t").alias("tmax"),
     )
     return agg.selectExpr(
-        f"{_name_of_pos(fields)} AS column_name",
+        f"{name_of_pos(fields)} AS column_name",
         "n",
         "CAST(mean AS DOUBLE) AS mean",
         "CAST(stddev AS DOUBLE) AS stddev",
@@ -198,7 +198,7 @@ def distinct_count(df: DataFrame, columns: Iterable[str] | None = None) -> DataF
         slots.distinct()
         .groupBy("pos")
         .agg(F.count(F.lit(1)).cast("bigint").alias("n_distinct"))
-        .selectExpr(f"{_name_of_pos(fields)} AS column_name", "n_distinct")
+        .selectExpr(f"{name_of_pos(fields)} AS column_name", "n_distinct")
     )
 
 
@@ -244,7 +244,7 @@ def infer_column_roles(df: DataFrame, exclude: Iterable[str] = ("loc",)) -> Data
         .groupBy("pos")
         .agg(F.avg("x").cast("double").alias("mean"))
         .selectExpr(
-            f"{_name_of_pos(fields)} AS column_name",
+            f"{name_of_pos(fields)} AS column_name",
             f"CAST(element_at({order}, pos + 1) AS INT) AS position",
             "mean",
             "CASE WHEN mean IS NULL OR mean = 0 THEN 'categorical' ELSE 'numeric' END AS role",
@@ -280,7 +280,7 @@ def profile_table(df: DataFrame, columns: Iterable[str] | None = None) -> DataFr
     ) + ")"
     types = "array(" + ", ".join(sql_str(type_name(f)) for f in fields) + ")"
     return per_col.selectExpr(
-        f"{_name_of_pos(fields)} AS column_name",
+        f"{name_of_pos(fields)} AS column_name",
         f"element_at({types}, pos + 1) AS data_type",
         "n_rows",
         "null_count",
@@ -307,7 +307,7 @@ def mean_imputation_fit(df: DataFrame, columns: Iterable[str]) -> DataFrame:
         column_slots(df, fields, {"v": value, "m": _missing_slot})
         .groupBy("pos")
         .agg(F.avg("v").cast("double").alias("fill_value"), F.count_if("m").cast("bigint").alias("n_filled"))
-        .selectExpr(f"{_name_of_pos(fields)} AS column_name", "fill_value", "n_filled")
+        .selectExpr(f"{name_of_pos(fields)} AS column_name", "fill_value", "n_filled")
         .filter(F.col("fill_value").isNotNull())
     )
 

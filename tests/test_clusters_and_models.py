@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark.ml.functions import array_to_vector
 
 from hearth.operators import clustering as km
 from hearth.operators import households
@@ -90,9 +91,34 @@ def test_forest_beats_the_commonest_class(spark, sf001):
     assert sum(r["n"] for r in out if r["label"] == r["prediction"]) >= max(by_label.values())
 
 
-def test_another_part_is_used_on_small_tables_only(spark, monkeypatch):
-    table = spark.createDataFrame([("part-00007-a.csv",), ("part-00009-a.csv",)], "src_file string")
+@pytest.mark.parametrize("rows", [2, 150_000])
+def test_another_part_is_used_only_on_request(spark, rows):
+    table = spark.range(rows).selectExpr("concat('part-0000', 7 + id % 2, '-a.csv') AS src_file")
     assert households.choose_part(table, 490, or_lowest=True) == 7
-    monkeypatch.setattr(households, "SMALL_TABLE", 1)
+    assert households.choose_part(table, 8, or_lowest=True) == 8
     with pytest.raises(ValueError, match="490"):
-        households.choose_part(table, 490, or_lowest=True)
+        households.choose_part(table, 490, or_lowest=False)
+
+
+def test_segments_of_standardised_columns_ignore_units(spark, sf0001, tmp_path):
+    """Incomes in cents give the same segments, and the saved model repeats them."""
+    table = spark.read.parquet(f"{sf0001}/consumer_hh.parquet")
+    table.withColumn("F14592", table["F14592"] * 100).write.parquet(f"{tmp_path}/cents/consumer_hh.parquet")
+    options = {"k": 5, "categorical": ("F7504", "F10952"), "standard": True}
+    found = [clustering.segment_households(spark, folder, **options) for folder in (sf0001, f"{tmp_path}/cents")]
+    sizes = [sorted(r["count"] for r in f.groupBy("cluster").count().collect()) for f in found]
+    assert sizes[0] == sizes[1]
+    assert found[1].exceptAll(clustering.assign_saved_segments(spark, f"{tmp_path}/cents")).count() == 0
+
+
+def test_household_elbow_measures_distances_to_means(spark, sf0001, tmp_path):
+    target = str(tmp_path / "sweep")
+    found = {r["k"]: r for r in clustering.household_kmeans_elbow(spark, sf0001, ks=(3, 9), out_dir=target).collect()}
+    assert found[3]["sse"] > found[9]["sse"] > 0 and found[9]["n_clusters"] <= 9
+    assert spark.read.parquet(f"{target}/assignments/k=9").select("cluster").distinct().count() == found[9]["n_clusters"]
+
+
+def test_own_mean_sse(spark):
+    rows = [(0, [0.0, 1e6]), (0, [2.0, 1e6 + 2]), (1, [5.0, 5.0])]
+    points = spark.createDataFrame(rows, "cluster int, x array<double>").select("cluster", array_to_vector("x").alias("features"))
+    assert tuple(clustering._own_mean_sse(points).first()) == (2, pytest.approx(4.0))
