@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import lru_cache
@@ -17,9 +18,10 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+#: A tag ends at the next "<" if it is not closed before, so that a page of unclosed tags is read once.
 _TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|svg|title|iframe)\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-zA-Z][a-zA-Z0-9-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*>",
+    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|svg|title|iframe)\b[^<>]*>.*?(?:</\1\s*>|\Z)"
+    r"|<(/?)([a-zA-Z][a-zA-Z0-9-]*)((?:[^<>\"']|\"[^\"]*\"|'[^']*')*+)>|<[!?/][^<>]*>",
     re.S | re.I,
 )
 _ATTRIBUTE = re.compile(r"([^\s=\"'/>]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+)))?")
@@ -37,9 +39,13 @@ _MARKS = set(
     "disclaimer disqus footer menu modal nav navbar navigation newsletter notice notices popup promo promoted recommended "
     "related replies respond share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
+#: Marks of what is no article even where it holds most of a page's prose.
+_NEVER = set("comment comments consent cookie cookies disqus notice notices replies respond".split())
 #: Words that may stand beside a mark in a name, as in "site-footer"; "with-sidebar" marks nothing.
 _BESIDE = set("area block bottom box container global inner left list main page right section site top wrap wrapper".split())
 _PARAGRAPHS = set("p pre blockquote td li dd".split())
+#: Elements beside the best container that belong to it however short they are.
+_CONTENT = _PARAGRAPHS | set("dl figure h1 h2 h3 h4 h5 h6 ol section table ul".split())
 #: What ends an element whose end tag was left out; a paragraph ends at any block.
 _ENDED_BY = {
     "p": _BLOCKS, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "tbody", "tfoot"},
@@ -47,6 +53,8 @@ _ENDED_BY = {
 }
 #: Characters outside links from which a block's text counts as prose.
 _PROSE = 80
+#: Points are halved with every level; what is less than this share of them is not passed on.
+_LEAST_SHARE = 1e-6
 
 
 @dataclass
@@ -63,15 +71,18 @@ def _attributes(text: str) -> dict[str, str]:
     return {name.lower(): a or b or c for name, a, b, c in reversed(_ATTRIBUTE.findall(text))}
 
 
-def _role(tag: str, attributes: str, inside: _Node) -> str:
+def _role(tag: str, attributes: str, in_article: bool) -> str:
     """"boilerplate" for what is never part of an article or not shown, "marked" for what may hold one, or ""."""
-    if tag in _BOILERPLATE or (tag == "header" and not _within(inside, "article")):
+    if tag in _BOILERPLATE or (tag == "header" and not in_article):
         return "boilerplate"
     own = {name.lower(): a or b or c for name, a, b, c in reversed(_ATTRIBUTE.findall(attributes))}
     if own.get("hidden", "false").lower() != "false" or own.get("aria-hidden", "").lower() == "true" or _NOT_SHOWN.search(own.get("style", "")):
         return "boilerplate"
     names = " ".join(own.get(key, "") for key in ("class", "id", "role")).lower().split()
-    return "marked" if tag == "form" or any(map(_is_mark, names)) else ""
+    marks = [name for name in names if _is_mark(name)]
+    if any(not _NEVER.isdisjoint(re.split(r"[^a-z]+", name)) for name in marks):
+        return "boilerplate"
+    return "marked" if tag == "form" or marks else ""
 
 
 @lru_cache(4096)
@@ -80,18 +91,11 @@ def _is_mark(name: str) -> bool:
     return not _MARKS.isdisjoint(words) and words <= _MARKS | _BESIDE
 
 
-def _within(node: _Node | None, tag: str) -> bool:
-    while node is not None:
-        if node.tag == tag:
-            return True
-        node = node.parent
-    return False
-
-
 def _tree(page: str) -> tuple[_Node, list[_Node]]:
     """The page's blocks without boilerplate; unclosed paragraphs end where the next block starts.
 
-    A marked element that holds most of the page's prose is read like any other.
+    A marked element that holds most of the page's prose is read like any other,
+    unless it is marked as comments or a notice.
     """
     opened: set[int] = set()
     while True:
@@ -108,6 +112,7 @@ def _read(page: str, opened: set[int]) -> tuple[_Node, list[_Node], dict[int, in
     nodes, at, links = [root], 0, 0
     skipped: list[str] = []
     prose, marked, outside, run = {-1: 0}, -1, 0, 0
+    within: Counter[str] = Counter()  # open elements around the current place
 
     def say(text: str) -> None:
         nonlocal run
@@ -137,7 +142,7 @@ def _read(page: str, opened: set[int]) -> tuple[_Node, list[_Node], dict[int, in
         while not closing and len(skipped) > 1 and tag in _ENDED_BY.get(skipped[-1], ()):
             skipped.pop()
         if skipped and (
-            tag in _BLOCKS and tag not in skipped and _within(node, tag) if closing
+            tag in _BLOCKS and tag not in skipped and within[tag] if closing
             else len(skipped) == 1 and tag in _ENDED_BY.get(skipped[0], ())
         ):
             skipped.clear()
@@ -161,12 +166,14 @@ def _read(page: str, opened: set[int]) -> tuple[_Node, list[_Node], dict[int, in
         elif tag == "body" or tag == "html":
             continue
         elif closing:
-            if tag in _BLOCKS and _within(node, tag):
+            if tag in _BLOCKS and within[tag]:
                 while node.tag != tag:
+                    within[node.tag] -= 1
                     node = node.parent
+                within[tag] -= 1
                 node = node.parent
                 links = 0
-        elif tag not in _VOID and token.start() not in opened and (role := _role(tag, token[4], node)):
+        elif tag not in _VOID and token.start() not in opened and (role := _role(tag, token[4], within["article"] > 0)):
             end_run()
             skipped.append(tag)
             outside = links
@@ -175,10 +182,12 @@ def _read(page: str, opened: set[int]) -> tuple[_Node, list[_Node], dict[int, in
                 prose[marked] = 0
         elif tag in _BLOCKS:
             if node.tag == "p" or (node.tag == tag and tag in ("li", "dd", "dt", "td", "th", "tr")):
+                within[node.tag] -= 1
                 node = node.parent
             child = _Node(tag, node)
             node.parts.append(child)
             nodes.append(child)
+            within[tag] += 1
             node = child
     say(page[at:])
     end_run()
@@ -212,7 +221,7 @@ def main_text(page: str | None) -> str:
         points = (1 + sum(part.count(",") for part in own) + min(node.text / 100, 3)) * (1 - node.linked / node.text)
         holder = node.parent if node.tag in _PARAGRAPHS and node.parent else node
         share = 1.0
-        while holder is not None:
+        while holder is not None and share > _LEAST_SHARE:
             holder.score += points * share
             holder, share = holder.parent, share / 2
     inside: dict[int, list[int]] = {}
@@ -230,8 +239,11 @@ def main_text(page: str | None) -> str:
         return linked / text if text else 0.0
 
     best = max(nodes, key=lambda node: node.score * (1 - links(node)))
-    while best.parent is not None and (_within(best.parent, "article") or _within(best.parent, "main")):
-        best = best.parent
+    around = best.parent
+    while around is not None:
+        if around.tag in ("article", "main"):
+            best = around
+        around = around.parent
     if not best.score:
         return ""
     if best.parent is None or best.tag in ("article", "main"):
@@ -242,7 +254,7 @@ def main_text(page: str | None) -> str:
         if part is best or (
             isinstance(part, _Node)
             and links(part) < 0.25
-            and (part.score >= 0.2 * best.score or part.tag in _PARAGRAPHS or part.tag in ("h1", "h2", "h3"))
+            and (part.score >= 0.2 * best.score or part.tag in _CONTENT)
         ):
             kept += _text(part)
     return " ".join(kept)

@@ -36,6 +36,17 @@ def _letters() -> np.ndarray:
     return np.array([ord(c.lower()[0]) if c.isalpha() else 0 for c in chars], np.uint64)
 
 
+def _symbols(chars: np.ndarray) -> np.ndarray:
+    """16-bit codes of letters, 0 for other characters. Letters above U+FFFF share the codes of no character."""
+    symbols = _letters()[np.minimum(chars, 0xFFFF)]
+    high = np.flatnonzero(chars > 0xFFFF)
+    if len(high):
+        kinds, kind = np.unique(chars[high], return_inverse=True)
+        codes = [0xE000 + ord(chr(c).lower()[0]) % 0x1900 if chr(c).isalpha() else 0 for c in kinds.tolist()]
+        symbols[high] = np.array(codes, np.uint64)[kind]
+    return symbols
+
+
 def letter_grams(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Keys of the grams that end at each letter or word end, and the word of each."""
     sizes = ends - starts
@@ -44,7 +55,7 @@ def letter_grams(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tupl
     spaced[np.cumsum(sizes + 1) - 1] = 0x20
     chars = np.frombuffer(spaced.tobytes().decode("utf-8", "replace").encode("utf-32-le"), np.uint32)
     word = np.cumsum(chars == 0x20) - (chars == 0x20)
-    symbols = _letters()[np.minimum(chars, 0xFFFF)]
+    symbols = _symbols(chars)
     keep = (symbols > 0) | (chars == 0x20)
     symbols, word = symbols[keep], word[keep]
     ends_word = symbols == 0
@@ -156,21 +167,21 @@ def _score(model: LanguageModel):
                     keys, own = letter_grams(part, starts[first], ends[first])
                     text = np.repeat(np.arange(b - a), np.diff(bounds))
                     letters = np.bincount(text, np.bincount(own, minlength=len(first))[word], b - a)
-                    costs = model.costs_of(keys)
+                    costs = model.costs_of(keys) if many else None
                     for i in range(many):
                         bits[:, i] = np.bincount(text, np.bincount(own, costs[:, i], len(first))[word], b - a)
-                best = bits.argmin(axis=1)
-                cost = bits[np.arange(b - a), best]
+                best = bits.argmin(axis=1) if many else np.zeros(b - a, np.int64)
+                cost = bits[np.arange(b - a), best] if many else np.zeros(b - a)
                 odds = np.exp2(-np.minimum(bits - cost[:, None], 1000)).sum(axis=1)
                 some = letters > 0
                 rate = np.divide(cost, letters, out=np.zeros(b - a), where=some)
                 limit = model.limits[best] if len(model.limits) else np.full(b - a, np.inf)
                 limit = limit * (1 + 2 / np.sqrt(np.maximum(letters, 1)))  # short texts vary more
-                names = np.where(some, np.array(model.languages, object)[best], UNKNOWN)
+                names = np.where(some, np.array([*model.languages, UNKNOWN], object)[best], UNKNOWN)
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch.column("doc_id").slice(a, b - a), pa.array(names, pa.string()),
-                        pa.array(np.where(some, 1 / odds, 0.0)), pa.array(rate), pa.array(~some | (rate > limit)),
+                        pa.array(np.divide(1, odds, out=np.zeros(b - a), where=some & (odds > 0))), pa.array(rate), pa.array(~some | (rate > limit)),
                     ],
                     names=["doc_id", "lang_pred", "score", "bits_per_letter", "rejected"],
                 )
@@ -190,12 +201,14 @@ def train(labelled: DataFrame, sample: int = 4000, slack: float = 1.5) -> Langua
     A fifth of them is kept aside to learn how many bits a letter of each
     language takes: texts that take ``slack`` times what 99% of those take are
     rejected later. A language with few texts to keep aside takes the highest
-    limit of all. Rows without text or label are not used.
+    limit of all. Rows without text or label are not used. Without any labelled text
+    the model knows no language: all texts are ``und``, and only those without a
+    letter are rejected.
     """
     rows = labelled.where("text is not null and lang is not null")
     sizes = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
     if not sizes:
-        raise ValueError("there are no labelled texts to learn from")
+        return LanguageModel([], [], [], [], [])
     place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / float(1 << 30)
     share = F.element_at(F.create_map(*[F.lit(x) for k, n in sizes.items() for x in (k, min(1.0, sample / n))]), F.col("lang"))
     chosen = rows.where(place < share)
@@ -207,6 +220,8 @@ def train(labelled: DataFrame, sample: int = 4000, slack: float = 1.5) -> Langua
     for language, t in counts.groupby("lang"):
         keys, order = t["key"].to_numpy().view(np.uint64), np.argsort(t["key"].to_numpy().view(np.uint64))
         tables[language] = keys[order], t["n"].to_numpy()[order].astype(float)
+    if not tables:
+        return LanguageModel([], [], [], [], [])
     model = kneser_ney(tables)
     rates = _scored(chosen.where(aside), model).where("bits_per_letter > 0").groupBy("lang_pred").agg(
         F.percentile_approx("bits_per_letter", 0.99).alias("most"), F.count("*").alias("n")

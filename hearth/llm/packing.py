@@ -31,6 +31,8 @@ _PIECES = "doc_id long, piece int, start long, length long, tokens binary"
 _PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Places where that split always falls: what lies between them is encoded by itself.
 _BREAK = re.compile(r"(?<=\S)(?= )")
+#: Text that stands for a token of its own, whose id follows those of the rank file.
+END_OF_TEXT = "<|endoftext|>"
 
 
 class _Encoder:
@@ -42,8 +44,12 @@ class _Encoder:
         merges = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
         self._encoding = tiktoken.Encoding("bytes", pat_str=_PATTERN, mergeable_ranks=merges, special_tokens={})
         self._known: dict[str, bytes] = {}
+        self._end_of_text = np.array([max(merges.values()) + 1], "<u4").tobytes()
 
     def __call__(self, text: str) -> bytes:
+        return self._end_of_text.join(map(self._ordinary, text.split(END_OF_TEXT)))
+
+    def _ordinary(self, text: str) -> bytes:
         words, known = _BREAK.split(text), self._known
         if len(known) > 500_000:
             known.clear()
@@ -78,8 +84,8 @@ def tokenized_pieces(docs: DataFrame, ranks: bytes, capacity: int = 2048, end: i
     """``doc_id, piece, start, length, tokens``: each document's ids, then ``end``, cut where too long.
 
     ``ranks`` is the rank file of a byte-level tokenizer: a token in base64 and its id a line. ``tokens`` holds
-    ids as little-endian 32-bit numbers. Null and empty texts give ``end``
-    alone. All pieces are full but the first, which may be shorter.
+    ids as little-endian 32-bit numbers. Where a text holds ``<|endoftext|>``, that
+    is one token, as in the tokenizer itself. Null and empty texts give ``end`` alone. All pieces are full but the first, which may be shorter.
     """
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).mapInArrow(
         _cut(ranks, capacity, end), _PIECES

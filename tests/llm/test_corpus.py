@@ -4,6 +4,7 @@ import collections
 import hashlib
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -43,7 +44,7 @@ def rows():
     long = prose("en", 200).split()
     for i in range(12):
         texts.append((" ".join(long[:i * 9] + ["changed"] + long[i * 9 + 1 :]), "en"))
-    texts += [texts[0], texts[0], texts[5], ("a b " * 80, None), ("Ab", None), ("", "en"), (None, None), (None, "fr"), ("12 34 !", "en"), ("\n \t", "en")]
+    texts += [texts[0], texts[0], texts[5], ("a b " * 80, None), ("Ab", None), ("", "en"), (None, None), (None, "fr"), ("12 34 !", "en"), ("\n \t", "en"), ("ends <|endoftext|> here<|endoftext|>", "en")]
     texts.append((prose("fr", 20_000), "fr"))
     return [(i * 3, text, lang, ["a", "b", "b", None][i % 4], 7, 1, "x") for i, (text, lang) in enumerate(texts)]
 
@@ -167,7 +168,6 @@ def test_packing_round_trip(docs, rows):
 
     with open(f"{__import__('os').environ['TOKENIZER_DIR']}/byte_bpe_50k.json", encoding="utf-8") as file:
         tokenizer = Tokenizer.from_str(file.read())
-    tokenizer.encode_special_tokens = True
     texts, places = collections.defaultdict(dict), collections.defaultdict(list)
     for r in packing.pack_documents(docs, queries.token_ranks()).collect():
         texts[r["doc_id"]][r["start"]] = np.frombuffer(r["tokens"], "<u4").tolist()
@@ -208,6 +208,17 @@ def test_limits_come_from_texts_not_learned_from(spark):
     assert language_id.identify(table.where("doc_id >= 100"), model).where("rejected").count() == 0
 
 
+def test_letters_beyond_16_bits_and_missing_labels(spark):
+    gothic = "".join(map(chr, range(0x10330, 0x10340)))
+    table = spark.createDataFrame([(1, gothic, None), (2, "plain words", None), (3, "12", None), (4, None, None)], "doc_id long, text string, lang string")
+    found = by_id(language_id.identify(table, language_id.train(table)))
+    assert {i: (r["lang_pred"], r["score"], r["rejected"]) for i, r in found.items()} == {
+        1: ("und", 0, False), 2: ("und", 0, False), 3: ("und", 0, True), 4: ("und", 0, True)
+    }
+    labelled = table.where("doc_id < 3").withColumn("lang", table["doc_id"].cast("string"))
+    assert by_id(language_id.identify(table, language_id.train(labelled)))[1]["lang_pred"] == "1"
+
+
 def test_class_model_beats_single_words(docs, rows):
     model, counts = class_model.train(docs.where("doc_id % 2 = 0"))
     found = by_id(class_model.score(docs, model, counts))
@@ -280,6 +291,29 @@ def test_main_text_inside_marked_containers(wrapper):
     assert html_text.main_text(page) == f"{first.strip()} {second.strip()}"
 
 
+@pytest.mark.parametrize("wrapper", ["article", "div"])
+@pytest.mark.parametrize("name", ["comments", "cookie-notice", "comment-list"])
+def test_comments_longer_than_the_article_stay_out(wrapper, name):
+    article = "The valley, which few people know, lies between two ranges of hills. " * 3
+    said = "<p>I went there, last year, and I have to say that I liked it a lot, really.</p>" * 20
+    page = f"<body><{wrapper}><p>{article}</p></{wrapper}><div class='{name}'>{said}</div></body>"
+    assert html_text.main_text(page) == article.strip()
+    assert html_text.main_text(page.replace(f"</{wrapper}><div class='{name}'>{said}</div>", f"<div class='{name}'>{said}</div></{wrapper}>")) == article.strip()
+
+
+def test_short_sections_stay():
+    first = "The valley, which few people know, lies between two ranges of hills. " * 8
+    page = f"<body><nav><a href=x>Home</a></nav><section><h2>One</h2><p>{first}</p></section><section><h2>Two</h2><p>It rains.</p></section></body>"
+    assert html_text.main_text(page) == f"One {first.strip()} Two It rains."
+
+
+@pytest.mark.parametrize("piece", ["<a ", "<div>", "<div></p>", "<script ", "</ ", "<a '\"", "<p class=x>"])
+def test_long_malformed_pages_take_little_time(piece):
+    before = time.process_time()
+    html_text.main_text(piece * (500_000 // len(piece)))
+    assert time.process_time() - before < 5
+
+
 def test_skipped_list_items_end_at_the_next():
     prose = "A long item, with commas, that reads like prose and belongs to the text."
     assert html_text.main_text(f"<ul><li class=promo><p>Buy<li>{prose}<li class=promo>Buy</ul><p>{prose}</p>") == f"{prose} {prose}"
@@ -291,6 +325,6 @@ def test_empty_tables(docs):
         substring_dedup.remove_repeated_bytes, substring_dedup.remove_repeated_words, exact_copies.exact_copies,
         near_copies.near_copies, mixing.mix_sources, syncmers.fingerprints,
         lambda d: packing.pack_documents(d, queries.token_ranks()), lambda d: class_model.score(d, *class_model.train(d)),
-        lambda d: html_text.extract_main_text(d.withColumnRenamed("text", "html")),
+        lambda d: html_text.extract_main_text(d.withColumnRenamed("text", "html")), lambda d: language_id.identify(d, language_id.train(d)),
     ):
         assert job(none).count() == 0
