@@ -5,8 +5,9 @@
 
 The most frequent words are put into classes by exchange clustering: each word
 moves to the class that makes the text around it likeliest, until few words
-move. Other words belong to a class by their shape. Word counts cover the whole
-corpus. Frequent words are looked up in a table of bounded size on every
+move. Their number grows with the root of the corpus, so that their pairs grow
+with the corpus itself. Other words belong to a class by their shape. Word counts
+cover the whole corpus. Frequent words are looked up in a table of bounded size on every
 executor; counts of the rest are joined, so the vocabulary may grow freely.
 """
 
@@ -23,11 +24,12 @@ from pyspark.sql import functions as F
 from hearth.llm.storage import stored
 from hearth.llm.text import binary_parts, chunks, find_words, word_codes
 
-CLUSTERED = 4096  # words that exchange clustering places
 CLASSES = 64
 SHAPES = 8
 LOOKED_UP = 1 << 19  # words in the table that every executor holds
-ROUNDS = 12
+#: Clustering stops when fewer than this share of the words' occurrences change class.
+FEW_MOVES = 0.01
+MOST_ROUNDS = 30
 SHARE = 0.95
 #: Stands for the end of a text, which is counted as a word.
 END = np.uint64(1)
@@ -95,13 +97,14 @@ class Vocabulary:
     words: np.ndarray
     counts: np.ndarray
     units: np.ndarray  # place of a clustered word; -1 for others
+    clustered: int
 
     def find(self, codes: np.ndarray, shapes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Count of each word, -1 if not in the table, and its unit: a clustered word or a shape."""
         at = np.minimum(np.searchsorted(self.words, codes), len(self.words) - 1)
         known = self.words[at] == codes
         units = np.where(known, self.units[at], -1)
-        return np.where(known, self.counts[at], -1), np.where(units >= 0, units, CLUSTERED + shapes)
+        return np.where(known, self.counts[at], -1), np.where(units >= 0, units, self.clustered + shapes)
 
 
 def _count_pairs(vocabulary: Vocabulary):
@@ -109,7 +112,7 @@ def _count_pairs(vocabulary: Vocabulary):
         def parts():
             for _, codes, shapes, bounds in _texts(batches):
                 _, units = vocabulary.find(codes, shapes)
-                pairs, n = np.unique(_before(units, bounds, vocabulary) * (CLUSTERED + SHAPES) + units, return_counts=True)
+                pairs, n = np.unique(_before(units, bounds, vocabulary) * (vocabulary.clustered + SHAPES) + units, return_counts=True)
                 yield pairs, n
 
         return _summed(parts(), ["pair", "n"])
@@ -125,47 +128,77 @@ def _before(units: np.ndarray, bounds: np.ndarray, vocabulary: Vocabulary) -> np
     return before
 
 
-def _neighbour_classes(classes: np.ndarray):
-    """How often each unit has each class before it, and after it."""
-    units, many = CLUSTERED + SHAPES, CLASSES + SHAPES
+def _neighbours(pairs: DataFrame, units: int) -> DataFrame:
+    """``unit, left, n_left, right, n_right``: what stands before and after each unit, and how often.
+
+    A list has at most one entry for each unit, however long the corpus.
+    """
+    first, second = F.floor(F.col("pair") / units).cast("int"), (F.col("pair") % units).cast("int")
+    sides = [
+        pairs.groupBy(unit.alias("unit")).agg(F.collect_list(F.struct(other.alias("unit"), "n")).alias(side))
+        for unit, other, side in ((second, first, "left"), (first, second, "right"))
+    ]
+    both = sides[0].join(sides[1], "unit", "full")
+    columns = [c for side in ("left", "right") for c in (F.col(f"{side}.unit").alias(side), F.col(f"{side}.n").alias(f"n_{side}"))]
+    return both.select("unit", *[F.coalesce(c, F.array()).alias(name) for c, name in zip(columns, ("left", "n_left", "right", "n_right"), strict=True)])
+
+
+def _by_class(batch: pa.RecordBatch, side: str, classes: np.ndarray) -> np.ndarray:
+    """How often each unit of a batch has each class on one side."""
+    others, many = batch.column(side), CLASSES + SHAPES
+    row = np.repeat(np.arange(len(batch)), others.value_lengths().to_numpy())
+    cells = row * many + classes[others.flatten().to_numpy()]
+    return np.bincount(cells, batch.column(f"n_{side}").flatten().to_numpy(), len(batch) * many).reshape(-1, many)
+
+
+def _class_pairs(classes: np.ndarray):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        follows = np.zeros((CLASSES + SHAPES, CLASSES + SHAPES))
+        for batch in batches:
+            np.add.at(follows, classes[batch.column("unit").to_numpy()], _by_class(batch, "right", classes))
+        some = np.flatnonzero(follows)
+        yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(follows.ravel()[some])], names=["cell", "n"])
+
+    return run
+
+
+def _best_classes(classes: np.ndarray, log_next: np.ndarray, size: np.ndarray):
+    """The class in which each unit makes its neighbours likeliest, and how often the unit occurs."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros(2 * units * many)
         for batch in batches:
-            unit, other, after, n = (c.to_numpy() for c in batch.columns)
-            sums += np.bincount((after * units + unit) * many + classes[other], n, len(sums))
-        some = np.flatnonzero(sums)
-        yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(sums[some])], names=["cell", "n"])
+            before, after = (_by_class(batch, side, classes) for side in ("left", "right"))
+            total = before.sum(axis=1)
+            gain = after @ log_next.T + before @ log_next - total[:, None] * size
+            best = gain[:, :CLASSES].argmax(axis=1)
+            yield pa.RecordBatch.from_arrays([batch.column("unit"), pa.array(best), pa.array(total)], names=["unit", "best", "n"])
 
     return run
 
 
-def cluster(pairs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+def cluster(pairs: DataFrame, clustered: int) -> tuple[np.ndarray, np.ndarray]:
     """Class of each unit, and how often each class follows each.
 
-    In every round one half of the words moves, so that neighbours don't change
-    places at once. The driver holds counts of units by class, which are bounded.
+    In every round one half of the words may move, so that neighbours don't change
+    places at once. The driver holds one class for each unit and counts of classes.
     """
-    units, many = CLUSTERED + SHAPES, CLASSES + SHAPES
-    left, right = F.floor(F.col("pair") / units), F.col("pair") % units
-    sides = [pairs.select(u.alias("unit"), o.alias("other"), F.lit(a).cast("long").alias("after"), "n") for u, o, a in ((right, left, 0), (left, right, 1))]
-    neighbours = stored(sides[0].union(sides[1]).repartition("unit"), "word_neighbours")
-    classes = np.concatenate([np.arange(CLUSTERED) % CLASSES, CLASSES + np.arange(SHAPES)])
-    for turn in range(ROUNDS + 1):
-        sums = neighbours.mapInArrow(_neighbour_classes(classes), "cell long, n double").toArrow()
-        before, after = np.bincount(sums["cell"].to_numpy(), sums["n"].to_numpy(), 2 * units * many).reshape(2, units, many)
-        follows = np.zeros((many, many))
-        np.add.at(follows, classes, after)
-        if turn == ROUNDS:
-            return classes, follows
+    many = CLASSES + SHAPES
+    neighbours = stored(_neighbours(pairs, clustered + SHAPES), "word_neighbours")
+    classes = np.concatenate([np.arange(clustered) % CLASSES, CLASSES + np.arange(SHAPES)])
+    moved = [1.0, 1.0]
+    for turn in range(MOST_ROUNDS + 1):
+        sums = neighbours.select("unit", "right", "n_right").mapInArrow(_class_pairs(classes), "cell long, n double").toArrow()
+        follows = np.bincount(sums["cell"].to_numpy(), sums["n"].to_numpy(), many * many).reshape(many, many)
+        if turn == MOST_ROUNDS or sum(moved[-2:]) < FEW_MOVES:
+            break
         smooth = follows + 0.1
         log_next = np.log(smooth / smooth.sum(axis=1, keepdims=True))
-        size = np.log(smooth.sum(axis=0))
-        gain = after @ log_next.T + before @ log_next - before.sum(axis=1, keepdims=True) * size
-        best = gain[:CLUSTERED, :CLASSES].argmax(axis=1)
-        moving = (np.arange(CLUSTERED) // CLASSES + turn) % 2 == 0
-        classes = np.concatenate([np.where(moving, best, classes[:CLUSTERED]), classes[CLUSTERED:]])
-    raise AssertionError
+        found = neighbours.mapInArrow(_best_classes(classes, log_next, np.log(smooth.sum(axis=0))), "unit int, best long, n double").toArrow()
+        unit, best, n = (found[c].to_numpy() for c in ("unit", "best", "n"))
+        moving = (unit < clustered) & ((unit // CLASSES + turn) % 2 == 0) & (classes[unit] != best)
+        moved.append(n[moving].sum() / max(n.sum(), 1))
+        classes[unit[moving]] = best[moving]
+    return classes, follows
 
 
 @dataclass
@@ -187,22 +220,23 @@ def train(docs: DataFrame) -> tuple[ClassModel, DataFrame]:
     )
     top = counts.orderBy(F.desc("n"), "word").limit(LOOKED_UP).toArrow().to_pandas()
     codes = top["word"].to_numpy(np.int64).view(np.uint64)
-    units = np.where((np.arange(len(top)) < CLUSTERED - 1) | (codes == END), np.arange(len(top)), -1)
-    units[codes == END] = CLUSTERED - 1
+    clustered = min(len(top) + 1, 1 + int(2 * np.sqrt(counts.agg(F.sum("n")).first()[0] or 0)))
+    units = np.where((np.arange(len(top)) < clustered - 1) | (codes == END), np.arange(len(top)), -1)
+    units[codes == END] = clustered - 1
     order = np.argsort(codes)
-    vocabulary = Vocabulary(codes[order], top["n"].to_numpy(np.int64)[order], units[order])
+    vocabulary = Vocabulary(codes[order], top["n"].to_numpy(np.int64)[order], units[order], clustered)
     if not len(top):
-        vocabulary = Vocabulary(np.array([END]), np.zeros(1, np.int64), np.array([CLUSTERED - 1]))
+        vocabulary = Vocabulary(np.array([END]), np.zeros(1, np.int64), np.array([clustered - 1]), clustered)
     pairs = texts.mapInArrow(_count_pairs(vocabulary), "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
-    classes, follows = cluster(stored(pairs, "word_pairs"))
+    classes, follows = cluster(stored(pairs, "word_pairs"), clustered)
     overall = (follows.sum(axis=0) + 1) / (follows.sum() + len(follows))
     next_class = (follows + 5 * overall) / (follows.sum(axis=1, keepdims=True) + 5)
     shapes = {r["shape"]: (r["n"], r["words"]) for r in counts.groupBy("shape").agg(F.sum("n").alias("n"), F.count("*").alias("words")).collect()}
     sizes = follows.sum(axis=0)
-    clustered = units >= 0
+    placed = units >= 0
     for shape in range(SHAPES):
         n, words = shapes.get(shape, (0, 0))
-        own = clustered & (top["shape"].to_numpy() == shape)
+        own = placed & (top["shape"].to_numpy() == shape)
         # a shape also makes room for words never seen, by adding one to each count
         sizes[CLASSES + shape] = (n - top["n"].to_numpy()[own].sum()) + (words - own.sum()) + 1
     total, distinct = sum(n for n, _ in shapes.values()), sum(w for _, w in shapes.values())
@@ -220,7 +254,7 @@ def _score(model: ClassModel):
             step = model.next_class[model.classes[_before(units, bounds, model.vocabulary)], own]
             listed = count < 0
             plus_one = np.where(listed, 1, count + 1)
-            in_class = np.where(units < CLUSTERED, count, plus_one) / model.class_sizes[own]
+            in_class = np.where(units < model.vocabulary.clustered, count, plus_one) / model.class_sizes[own]
             score = np.log10(SHARE * step * in_class + (1 - SHARE) * plus_one / room)
             text = np.repeat(np.arange(len(ids)), np.diff(bounds))
             sums = [np.bincount(text, x, len(ids)) for x in (~listed & (count > 0), np.log10(plus_one / room), score)]
