@@ -60,12 +60,6 @@ def is_string(dt: DataType) -> bool:
     return isinstance(dt, StringType)
 
 
-def is_missing(c: Column, dt: DataType) -> Column:
-    """Null, or NaN for floating-point columns (the pandas notion of missing)."""
-    if is_fractional(dt):
-        return c.isNull() | F.isnan(c)
-    return c.isNull()
-
 
 def parse_decimal(c: Column) -> Column:
     """Text trimmed of spaces and read as a decimal number; null when it is not one."""
@@ -73,17 +67,6 @@ def parse_decimal(c: Column) -> Column:
     return F.when(t.rlike(DECIMAL_PATTERN), t.try_cast("double"))
 
 
-def as_number(c: Column, dt: DataType) -> Column | None:
-    """A column's values as doubles: numbers as stored, decimal text parsed.
-
-    Returns None for types that have no numeric reading (dates, booleans, ...).
-    """
-    if is_numeric(dt):
-        return c.cast("double")
-    if is_string(dt):
-        return parse_decimal(c)
-    return None
-
 
 def as_text(c: Column) -> Column:
     """A cell as text; integers come out in plain decimal."""

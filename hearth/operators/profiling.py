@@ -62,26 +62,6 @@ def number_sql(name: str, dt: DataType) -> str | None:
     return None
 
 
-def wide_to_long(df: DataFrame, rows: list[tuple[str, list[str]]], out_cols: list[str]) -> DataFrame:
-    """One global aggregate over ``df``, then one output row per entry of ``rows``.
-
-    For a handful of columns only: the aggregate's width grows with
-    ``len(rows) * len(out_cols)``. Wide profiles go through :func:`column_slots`.
-    """
-    if not rows:
-        raise ValueError("no columns to profile")
-    width = len(out_cols)
-    aggs = []
-    for i, (_, exprs) in enumerate(rows):
-        for j, e in enumerate(exprs):
-            aggs.append(f"{e} AS a{i}_{j}")
-    agg = df.selectExpr(*aggs)
-    args = ", ".join(
-        sql_str(name) + "".join(f", a{i}_{j}" for j in range(width)) for i, (name, _) in enumerate(rows)
-    )
-    cols = ", ".join(["column_name"] + out_cols)
-    return agg.selectExpr(f"stack({len(rows)}, {args}) AS ({cols})")
-
 
 def column_slots(df: DataFrame, fields: list[StructField], slots: dict[str, callable], keys: tuple[str, ...] = ()) -> DataFrame:
     """Unpivot every row into one row per column: (keys, pos, slot1, slot2, ...).

@@ -55,9 +55,6 @@ def theme_columns(dictionary: DataFrame, households: DataFrame, theme: str, kind
     return names
 
 
-def column_details(dictionary: DataFrame) -> DataFrame:
-    return dictionary.select("column_name", "line_no", "detail")
-
 
 def repaired_scores(names: list[str], fill: float) -> list[Column]:
     """Scores as doubles with the unknown 0 replaced by ``fill``; null stays null."""
@@ -165,20 +162,25 @@ def missing_by_theme(df: DataFrame, dictionary: DataFrame) -> DataFrame:
     return per_theme.withColumn("any_missing", F.col("missing_cells") > 0)
 
 
-def lifestyle_violations(df: DataFrame, scores: list[str], flags: list[str], keys=("hh_id", "src_file")) -> Column:
-    """Array of (column_name, value) cells outside their code domain.
+def _outside_domain(scores: list[str], flags: list[str]) -> dict[str, Column]:
+    """Per column, whether its cell is outside the code domain; never null.
 
     Scores must be 0-99 (a null score is a violation); flags must be exactly
-    'Y', 'U' or null. Only offending cells enter the array, so exploding it
-    emits quarantine rows without unpivoting the clean cells.
+    'Y', 'U' or null.
     """
-    cells = []
-    for n in scores:
-        c = qcol(n)
-        bad = c.isNull() | (c < 0) | (c > 99)
-        cells.append(F.when(bad, F.struct(F.lit(n).alias("column_name"), c.cast("string").alias("value"))))
-    for n in flags:
-        c = qcol(n)
-        bad = c.isNotNull() & ~c.isin("Y", "U")
-        cells.append(F.when(bad, F.struct(F.lit(n).alias("column_name"), c.alias("value"))))
+    bad = {n: qcol(n).isNull() | (qcol(n) < 0) | (qcol(n) > 99) for n in scores}
+    return bad | {n: qcol(n).isNotNull() & ~qcol(n).isin("Y", "U") for n in flags}
+
+
+def has_violation(scores: list[str], flags: list[str]) -> Column:
+    """Whether any cell of a row is outside its code domain."""
+    return F.array_contains(F.array(*_outside_domain(scores, flags).values()), True)
+
+
+def lifestyle_violations(scores: list[str], flags: list[str]) -> Column:
+    """Array of (column_name, value) cells outside their code domain."""
+    cells = [
+        F.when(bad, F.struct(F.lit(n).alias("column_name"), qcol(n).cast("string").alias("value")))
+        for n, bad in _outside_domain(scores, flags).items()
+    ]
     return F.filter(F.array(*cells), lambda x: x.isNotNull())

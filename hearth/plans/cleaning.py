@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearth.functions.columns import encode_flag, parse_decimal, qcol, sql_name
+from hearth.functions.columns import encode_flag, parse_decimal, sql_name
 from hearth.operators import profiling, quality, themes
 from hearth.operators.ranges import lower_median
 from hearth.sources.tables import read_dictionary_table, read_households
@@ -86,20 +86,20 @@ def jitter_columns(spark: SparkSession, data_dir: str, seed: int = 7) -> DataFra
 def validate_lifestyle_values(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Quarantine lifestyle cells outside their code domain; keep the clean rows.
 
-    The violation list is computed once per row; offending cells go to the
-    quarantine table and rows without any go to the clean table.
+    Offending cells go to the quarantine table and rows without any to the clean
+    table. Cells are only listed for rows that have some.
     """
     hh = read_households(spark, data_dir)
     dic = read_dictionary_table(spark, data_dir)
     scores = themes.theme_columns(dic, hh, themes.LIFESTYLE, "score")
     flags = themes.theme_columns(dic, hh, themes.LIFESTYLE, "flag")
-    checked = hh.withColumn("_violations", themes.lifestyle_violations(hh, scores, flags))
+    bad = themes.has_violation(scores, flags)
     target = out_dir or run_dir(spark, "validate_lifestyle_values")
-    quarantine = checked.select("hh_id", "src_file", F.explode("_violations").alias("v")).select(
+    quarantine = hh.where(bad).select("hh_id", "src_file", F.explode(themes.lifestyle_violations(scores, flags)).alias("v")).select(
         "hh_id", "src_file", "v.column_name", "v.value"
     )
     quarantine.write.parquet(f"{target}/quarantine")
-    checked.filter(F.size("_violations") == 0).drop("_violations").write.parquet(f"{target}/clean")
+    hh.where(~bad).write.parquet(f"{target}/clean")
     return spark.read.parquet(f"{target}/quarantine")
 
 

@@ -74,9 +74,6 @@ def read_dictionary_csv(spark: SparkSession, path: str) -> DataFrame:
     return normalise_dictionary(raw.select("*", *place).withColumn("line_no", F.row_number().over(lines)))
 
 
-def with_part_number(df: DataFrame, file_col: str = "src_file") -> DataFrame:
-    return df.withColumn("part_no", part_number(F.col(file_col)))
-
 
 def select_parts(households: DataFrame, parts) -> DataFrame:
     """Rows of the chosen export parts, repeated rows kept, part_no in front.

@@ -75,9 +75,10 @@ def run_snapshots(result: DataFrame, out_dir: str, checkpoint: str, name: str) -
 
 
 def latest_snapshot(spark: SparkSession, out_dir: str) -> DataFrame:
-    snaps = spark.read.parquet(f"{out_dir}/snapshots")
-    last = snaps.agg(F.max("epoch")).first()[0]
-    return snaps.filter(F.col("epoch") == last).drop("epoch")
+    """The newest snapshot; the others' files are listed but not read."""
+    snapshots = spark.read.parquet(f"{out_dir}/snapshots")
+    newest = max(path.rsplit("/", 1)[0] for path in snapshots.inputFiles())
+    return spark.read.schema(snapshots.drop("epoch").schema).parquet(newest)
 
 
 def run_scoring(stream: DataFrame, model, out_dir: str, checkpoint: str, name: str) -> DataFrame:
