@@ -74,7 +74,8 @@ def household_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     households = read_households(spark, data_dir)
     fields = [f for f in households.schema.fields if f.name not in UNCOMPARED]
-    moved = GroupFilter(households, "hh_id", F.min("src_file") != F.max("src_file")).mark(households, "_moved").where("_moved")
+    file = F.xxhash64("src_file")  # numbers are compared without sorting all records
+    moved = GroupFilter(households, "hh_id", F.min(file) != F.max(file)).mark(households, "_moved").where("_moved")
     cells = column_slots(moved, fields, {"value": lambda f: f"CAST({sql_name(f.name)} AS STRING)"}, keys=("hh_id", "src_file"))
     none = F.array(F.lit(None).cast("string"))
     values = cells.groupBy("hh_id", "src_file", "pos").agg(
