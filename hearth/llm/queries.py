@@ -17,7 +17,6 @@ from hearth.llm import (
     ngram_join,
     packing,
     substring_dedup,
-    syncmers,
 )
 from hearth.llm.storage import stored
 
@@ -83,11 +82,6 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", (_crc32("doc_id") % 3 == 1).alias("held_out"), "lang_pred", "score", "bits_per_letter", "rejected")
 
 
-def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fingerprints of each document and of a version with half of it replaced."""
-    return syncmers.fingerprints(_table(spark, data_dir, "documents"))
-
-
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every web page."""
     found = html_text.extract_main_text(_table(spark, data_dir, "pages"))

@@ -11,11 +11,9 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hearth.llm.storage import stored
-
 _WORD = r"[^\x20\x09-\x0D]+"
 RUN = 5
 INNER = 2
@@ -119,47 +117,18 @@ def as_text(hashes: str) -> Column:
     return F.concat_ws("", F.transform(hashes, lambda h: F.lpad(F.hex(h), 8, "0")))
 
 
-def _next_documents(docs: DataFrame) -> DataFrame:
-    """``doc_id, next_id, n_chars`` by descending id; the last is followed by the first."""
-    ordered = stored(
-        docs.select("doc_id", F.length("text").alias("n_chars")).orderBy(F.desc("doc_id"))
-        .withColumn("place", F.monotonically_increasing_id()),
-        "documents_in_order",
-    ).withColumn("part", F.shiftright("place", 33))
-    firsts = ordered.groupBy("part").agg(F.max("doc_id").alias("first"))
-    top = F.max("first").over(Window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    following = firsts.select("part", F.coalesce(F.lead("first").over(Window.orderBy("part")), top).alias("after"))
-    in_part = F.lead("doc_id").over(Window.partitionBy("part").orderBy("place"))
-    return ordered.withColumn("inner_next", in_part).join(following, "part").select(
-        "doc_id", F.coalesce("inner_next", "after").alias("next_id"), "n_chars"
-    )
-
-
-def half_replaced(docs: DataFrame) -> DataFrame:
-    """Adds ``edited``, the text with its last half replaced by the start of the next document.
-
-    Also adds ``n_chars`` and ``next``, the next document's sketch. Next is by
-    descending id, the last being followed by the first.
-    """
-    links = stored(_next_documents(docs), "next_documents")
-    wanted = links.select(F.col("next_id").alias("doc_id"), F.col("doc_id").alias("to"), F.floor(F.col("n_chars") / 2).cast("int").alias("need"))
-    sent = with_anchors(docs.join(wanted, "doc_id"), "text", "anchors").select(
-        F.col("to").alias("doc_id"), F.col("text").substr(F.lit(1), F.col("need")).alias("head"), sketch("anchors").alias("next")
-    )
-    kept = F.col("text").substr(F.lit(1), (F.col("n_chars") - F.floor(F.col("n_chars") / 2)).cast("int"))
-    return docs.join(sent, "doc_id").join(links.drop("next_id"), "doc_id").withColumn("edited", F.concat(kept, "head")).drop("head")
-
-
-def fingerprints(docs: DataFrame) -> DataFrame:
+def fingerprints(texts: DataFrame) -> DataFrame:
     """``doc_id, n_chars, edited_sha256, fingerprint, edited_fingerprint, near_edited, near_next``.
 
-    Null counts as empty. Texts without words share one fingerprint. Ids must be
-    unique; other columns are ignored, and an empty table gives an empty result.
+    ``texts`` has ``doc_id``, ``text``, another version of it in ``edited``, and in
+    ``next`` the sketch of a further text to compare with. Null counts as empty. Texts
+    without words share one fingerprint. Repeated rows stay, other columns are ignored,
+    and an empty table gives an empty result.
     """
-    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    marked = with_anchors(with_anchors(half_replaced(texts), "text", "anchors"), "edited", "edited_anchors")
+    filled = texts.select("doc_id", *[F.coalesce(c, F.lit("")).alias(c) for c in ("text", "edited")], "next")
+    marked = with_anchors(with_anchors(filled, "text", "anchors"), "edited", "edited_anchors")
     sketched = marked.select(
-        "doc_id", F.col("n_chars").cast("long").alias("n_chars"), F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"),
+        "doc_id", F.length("text").cast("long").alias("n_chars"), F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"),
         sketch("anchors").alias("own"), sketch("edited_anchors").alias("changed"), "next",
     )
     return sketched.select(

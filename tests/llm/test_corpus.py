@@ -232,16 +232,20 @@ def test_class_model_beats_single_words(docs, rows):
     assert sum(r["score"] for r in found.values()) > sum(r["base_score"] for r in found.values())
 
 
-def test_fingerprints(docs, rows):
-    found, order = by_id(syncmers.fingerprints(docs)), sorted(rows, reverse=True, key=lambda r: r[0])
-    prints = collections.defaultdict(set)
-    for row, after in zip(order, order[1:] + order[:1], strict=True):
-        text, following = row[1] or "", after[1] or ""
-        half, r = len(text) // 2, found[row[0]]
-        edited = text[: len(text) - half] + following[:half]
-        assert (r["n_chars"], r["edited_sha256"]) == (len(text), hashlib.sha256(edited.encode()).hexdigest())
-        assert 0 <= r["near_next"] <= 1
-        prints[text].add(r["fingerprint"])
+def compared(texts):
+    """Rows of ``doc_id, text, edited, other`` with the sketch of ``other`` to compare with."""
+    return syncmers.with_anchors(texts, "other", "anchors").select("doc_id", "text", "edited", syncmers.sketch("anchors").alias("next"))
+
+
+def test_equal_texts_have_equal_fingerprints(spark, rows):
+    texts = [row[1] for row in rows]
+    table = spark.createDataFrame([(i, t, texts[i - 1], texts[i - 2] or "") for i, t in enumerate(texts)], "doc_id long, text string, edited string, other string")
+    found, prints = by_id(syncmers.fingerprints(compared(table))), collections.defaultdict(set)
+    for i, text in enumerate(texts):
+        r, edited = found[i], texts[i - 1] or ""
+        assert (r["n_chars"], r["edited_sha256"]) == (len(text or ""), hashlib.sha256(edited.encode()).hexdigest())
+        assert 0 <= r["near_next"] <= 1 and (r["near_edited"] == 1 or edited != (text or ""))
+        prints[text or ""].add(r["fingerprint"])
         prints[edited].add(r["edited_fingerprint"])
     assert all(len(p) == 1 for p in prints.values())
 
@@ -251,11 +255,11 @@ def test_fingerprints_cover_long_texts(spark):
     words = ["".join(draw.choices("abcdefgh", k=6)) for _ in range(6_000)]
     edited = [*words[:3_000], "changed", *words[3_001:]]
     moved = words[4_000:] + words[:4_000]
-    table = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate([moved, edited, words])], "doc_id long, text string")
-    found = by_id(syncmers.fingerprints(table))
-    assert found[2]["fingerprint"] != found[1]["fingerprint"]
-    assert 0.99 < found[2]["near_next"] < 1
-    assert found[0]["near_next"] == pytest.approx(2 / 3, abs=0.03)
+    row = (1, *(" ".join(w) for w in (words, edited, moved)))
+    found = syncmers.fingerprints(compared(spark.createDataFrame([row], "doc_id long, text string, edited string, other string"))).first()
+    assert found["fingerprint"] != found["edited_fingerprint"]
+    assert 0.99 < found["near_edited"] < 1
+    assert found["near_next"] == pytest.approx(2 / 3, abs=0.03)
 
 
 def test_likeness_counts_matches_in_order(spark):
@@ -323,7 +327,8 @@ def test_empty_tables(docs):
     none = docs.where("false")
     for job in (
         substring_dedup.remove_repeated_bytes, substring_dedup.remove_repeated_words, exact_copies.exact_copies,
-        near_copies.near_copies, mixing.mix_sources, syncmers.fingerprints,
+        near_copies.near_copies, mixing.mix_sources,
+        lambda d: syncmers.fingerprints(compared(d.withColumns({"edited": d["text"], "other": d["text"]}))),
         lambda d: packing.pack_documents(d, queries.token_ranks()), lambda d: class_model.score(d, *class_model.train(d)),
         lambda d: html_text.extract_main_text(d.withColumnRenamed("text", "html")), lambda d: language_id.identify(d, language_id.train(d)),
     ):
