@@ -69,5 +69,13 @@ def test_links_only_with_the_original(spark):
     assert found_components(spark.createDataFrame(rows, "doc_id long, text string"), 4, 85) == want
 
 
+def test_repeated_rows_are_one_document(spark):
+    long = [f"w{i}" for i in range(100)]
+    texts = {4: " ".join(long), 7: " ".join([*long[:-1], "changed"]), 9: "other words stand here"}
+    docs = spark.createDataFrame([*texts.items()] * 3, "doc_id long, text string")
+    assert docs.count() == join_similar(docs, 4, 85).count()
+    assert found_components(docs, 4, 85) == plain_components(texts, 4, 85)
+
+
 def test_empty_table(spark):
     assert join_similar(spark.createDataFrame([], "doc_id long, text string")).count() == 0
