@@ -18,9 +18,13 @@ from hearth.functions.columns import part_number, sql_str
 from hearth.operators.profiling import missing_sql
 
 
-def household_stream(spark: SparkSession, folder: str, schema: StructType, files_per_batch: int = 1) -> DataFrame:
-    """The household records of every part file in ``folder``, as a stream."""
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+# What one micro-batch reads: enough to keep many tasks busy, however small the files are.
+BATCH_BYTES = 2**32
+
+
+def household_stream(spark: SparkSession, folder: str, schema: StructType, bytes_per_batch: int = BATCH_BYTES) -> DataFrame:
+    """The household records of every part file in ``folder``, as a stream; a larger file is a batch of its own."""
+    return spark.readStream.schema(schema).option("maxBytesPerTrigger", bytes_per_batch).parquet(folder)
 
 
 def segment_stats_stream(stream: DataFrame, x: str = "F7504", y: str = "F3464") -> DataFrame:
