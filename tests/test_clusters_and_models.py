@@ -27,6 +27,15 @@ def test_few_distinct_points_give_fewer_centres(spark):
     assert km.fit_minibatch_kmeans(points, 5, 1, 10, 3) == [[0.0], [1.0]]
 
 
+def test_many_points_are_dealt_out(spark, monkeypatch):
+    monkeypatch.setattr(km, "VALUES_PER_TASK", 100)
+    points = spark.range(1000).selectExpr("id", "array(double(id), 0D) AS x").coalesce(1)
+    dealt = km.spread(points, 2)
+    # 50 on average; each source task may leave one more.
+    assert max(map(len, dealt.rdd.glom().collect())) <= 58 and dealt.exceptAll(points).count() == 0
+    assert km.spread(points.limit(10), 2).rdd.getNumPartitions() == 1
+
+
 def test_lifestyle_centres_are_member_means(spark, sf0001, tmp_path):
     out = clustering.lifestyle_kmeans_k6(spark, sf0001, out_dir=str(tmp_path / "run"))
     points, _ = clustering.lifestyle_points(spark, sf0001)
