@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hearth.functions.columns import part_number, sql_str
+from hearth.operators.models import score
 from hearth.operators.profiling import missing_sql
 
 
@@ -88,7 +89,7 @@ def latest_snapshot(spark: SparkSession, out_dir: str) -> DataFrame:
 def run_scoring(stream: DataFrame, model, out_dir: str, checkpoint: str, name: str) -> DataFrame:
     """Append each arriving record's predicted class to a Parquet table, exactly once."""
     prepared = stream.withColumn("F9268", F.coalesce(F.col("F9268"), F.lit("U")))
-    scored = model.transform(prepared).select("hh_id", "src_file", F.col("predicted_class").alias("prediction"))
+    scored = score(model, prepared).select("hh_id", "src_file", F.col("predicted_class").alias("prediction"))
     q = (
         scored.writeStream.queryName(name)
         .outputMode("append")

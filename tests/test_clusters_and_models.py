@@ -3,9 +3,11 @@
 import numpy as np
 import pytest
 from pyspark.ml.functions import array_to_vector
+from pyspark.sql import functions as F
 
 from hearth.operators import clustering as km
 from hearth.operators import households
+from hearth.operators import models as model_ops
 from hearth.plans import clustering, decomposition, models, profiling
 
 
@@ -131,3 +133,18 @@ def test_own_mean_sse(spark):
     rows = [(0, [0.0, 1e6]), (0, [2.0, 1e6 + 2]), (1, [5.0, 5.0])]
     points = spark.createDataFrame(rows, "cluster int, x array<double>").select("cluster", array_to_vector("x").alias("features"))
     assert tuple(clustering._own_mean_sse(points).first()) == (2, pytest.approx(4.0))
+
+
+def test_equal_rows_are_drawn_as_a_bounded_number_of_parts(spark):
+    rows = spark.range(1003).selectExpr("if(id < 1000, 'A', 'B') AS label", "if(id < 1000, null, 'x') AS code")
+    parts = model_ops.weighted_parts(rows, ["label", "code"], most=32).groupBy("label").agg(F.count("*"), F.sum("weight"))
+    assert {tuple(r) for r in parts.collect()} == {("A", 32, 1000.0), ("B", 3, 3.0)}
+
+
+def test_scoring_by_combination_equals_scoring_by_record(spark):
+    train = spark.range(400).selectExpr("concat('c', id % 5) AS a", "concat('d', id % 3) AS b", "if(id % 5 < 2, 'X', 'Y') AS label")
+    model = model_ops.forest_pipeline(train, ["a", "b"], "label", 7, 4, 1)
+    records = spark.createDataFrame([(1, "c1", "d2"), (1, "c1", "d2"), (2, None, "d0"), (3, "unseen", None), (4, "c4", "d1")], "id int, a string, b string")
+    kept = ["id", "a", "b", "prediction", "predicted_class"]
+    one_by_one = sorted(map(str, model.transform(records).select(kept).collect()))
+    assert sorted(map(str, model_ops.score(model, records).select(kept).collect())) == one_by_one
