@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
@@ -38,6 +39,30 @@ def test_many_points_are_dealt_out(spark, monkeypatch):
     assert km.spread(points.limit(10), 2).rdd.getNumPartitions() == 1
 
 
+@pytest.fixture
+def vectors(spark):
+    """Random vectors that all lie in one task."""
+    rows = [(i, x) for i, x in enumerate(np.random.default_rng(3).normal(size=(900, 4)).tolist())]
+    return spark.createDataFrame(rows, "id int, x array<double>").select("id", array_to_vector("x").alias("v")).coalesce(1).cache()
+
+
+def test_vectors_settle_where_spark_ml_settles(spark, vectors):
+    fits = km.fit_vectors(vectors, "v", [3, 12], seed=5)
+    for k, centres in fits.items():
+        expected = KMeans(k=k, seed=5, maxIter=500, tol=0.0, featuresCol="v").fit(vectors).clusterCenters()
+        assert np.allclose(centres, expected, atol=1e-9)
+    model = km.model_of_centres(spark, fits[12], "v", "cluster")
+    assert np.array_equal(model.clusterCenters(), fits[12])
+    for cluster, x in model.transform(vectors).groupBy("cluster").agg(F.collect_list("v")).collect():
+        assert np.allclose(np.mean([v.toArray() for v in x], axis=0), fits[12][cluster])
+
+
+def test_every_core_clusters_vectors_of_one_task(vectors):
+    blocks = km.matrices(vectors, "v", 4, 6)
+    sizes = blocks.mapPartitions(lambda part: [sum(map(len, part))]).collect()
+    assert len(sizes) == 6 and sum(sizes) == 900 and max(sizes) <= 151
+
+
 def test_lifestyle_centres_are_member_means(spark, sf0001, tmp_path):
     out = clustering.lifestyle_kmeans_k6(spark, sf0001, out_dir=str(tmp_path / "run"))
     points, _ = clustering.lifestyle_points(spark, sf0001)
