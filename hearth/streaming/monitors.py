@@ -10,9 +10,11 @@ sink, whose commit log makes each record's prediction land exactly once.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from hearth.functions.columns import part_number, sql_str
 from hearth.operators.models import score
@@ -21,6 +23,8 @@ from hearth.operators.profiling import missing_sql
 
 # What one micro-batch reads: enough to keep many tasks busy, however small the files are.
 BATCH_BYTES = 2**32
+# Columns counted in one scan; Spark neither compiles nor reads in batches what has over 100.
+COLUMNS_PER_SCAN = 64
 
 
 def household_stream(spark: SparkSession, folder: str, schema: StructType, bytes_per_batch: int = BATCH_BYTES) -> DataFrame:
@@ -47,12 +51,26 @@ def part_counts_stream(stream: DataFrame) -> DataFrame:
 
 
 def null_counts_stream(stream: DataFrame) -> DataFrame:
-    """Per-column null (or NaN) counts, via one unpivot and a keyed streaming aggregate."""
+    """Per-column null (or NaN) counts, via one keyed streaming aggregate.
+
+    Columns are counted side by side, one group of them after another: each group is
+    a scan of its own columns, narrow enough for Spark to compile and read in batches.
+    """
     fields = stream.schema.fields
-    args = ", ".join(f"{sql_str(f.name)}, {missing_sql(f.name, f.dataType)}" for f in fields)
-    cells = stream.selectExpr(f"stack({len(fields)}, {args}) AS (column_name, m)")
-    return cells.groupBy("column_name").agg(
-        F.count_if("m").cast("bigint").alias("null_count"), F.count(F.lit(1)).cast("bigint").alias("n_rows")
+    groups = [fields[i : i + COLUMNS_PER_SCAN] for i in range(0, len(fields), COLUMNS_PER_SCAN)]
+    flags = [f"m{i}" for i in range(len(groups[0]))]
+
+    def missing(number: int, group: list[StructField]) -> DataFrame:
+        found = [*(missing_sql(f.name, f.dataType) for f in group), *["false"] * (len(flags) - len(group))]
+        return stream.selectExpr(f"{number} AS part", *(f"{sql} AS {flag}" for sql, flag in zip(found, flags)))
+
+    counts = reduce(DataFrame.union, [missing(i, group) for i, group in enumerate(groups)]).groupBy("part").agg(
+        *[F.count_if(flag).alias(flag) for flag in flags], F.count("*").alias("n_rows")
+    )
+    names = ", ".join(sql_str(f.name) for f in fields)
+    cells = counts.select("part", "n_rows", F.posexplode(F.array(*flags)).alias("pos", "null_count"))
+    return cells.withColumn("place", F.col("part") * len(flags) + F.col("pos")).where(F.col("place") < len(fields)).select(
+        F.expr(f"element_at(array({names}), place + 1)").alias("column_name"), "null_count", "n_rows"
     )
 
 
