@@ -83,7 +83,8 @@ def run_snapshots(result: DataFrame, out_dir: str, checkpoint: str, name: str) -
     spark = result.sparkSession
 
     def write_snapshot(batch: DataFrame, epoch: int) -> None:
-        batch.coalesce(1).write.mode("overwrite").parquet(f"{out_dir}/snapshots/epoch={epoch:012d}")
+        # Not coalesce: one task would then update all the state.
+        batch.repartition(1).write.mode("overwrite").parquet(f"{out_dir}/snapshots/epoch={epoch:012d}")
 
     q = (
         result.writeStream.queryName(name)
